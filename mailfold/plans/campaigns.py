@@ -92,3 +92,44 @@ def campaign_stats(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
 def effective_campaigns(spark: SparkSession, base: str, min_score: int = 7) -> DataFrame:
     """High-scoring legacy annotations."""
     return campaigns.effective_campaigns(Tables(spark, base).legacy_analyses, min_score)
+
+
+def brand_domain_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Sender domains grouped by subdomain and shared reply-to links."""
+    from ..operators import graph
+    return graph.brand_domain_groups(Tables(spark, base).emails)
+
+
+def annotate_emails(spark: SparkSession, base: str, as_of=AS_OF, annotator=None, renderer=None,
+                    days: int = 7) -> DataFrame:
+    """Annotate the pending work queue; without a vision model, the offline text annotator is used."""
+    from ..operators import annotate, mailbox
+    t = Tables(spark, base)
+    queue = mailbox.pending_analysis(t.emails, t.analyses, as_of, days).select("email_id")
+    bodies = mailbox.latest_rows(t.emails.join(queue, "email_id", "left_semi")
+                                 .select("email_id", "sender_email", "sender_domain", "subject", "date_received",
+                                         "text_content", "html_content", "processed_at"))
+    return annotate.annotate_emails(bodies, annotator or annotate.text_annotator, renderer, as_of)
+
+
+def serving_rows(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """The records copied to the serving database: campaigns by email id and stores with an id,
+    each as a JSON payload (arrays and annotations become JSON)."""
+    t = Tables(spark, base)
+    catalogue = stores.flatten_stores(t.store_docs)
+    mart = campaigns.build_campaign_mart(t.analyses, t.emails, catalogue, as_of)
+    camp = mart.select(F.lit("campaigns").alias("table"), F.col("email_id").alias("key"),
+                       F.to_json(F.struct(*[c for c in mart.columns])).alias("payload"))
+    shops = (catalogue.filter(F.col("store_id").isNotNull())
+             .select(F.lit("stores").alias("table"), F.col("store_id").alias("key"),
+                     F.to_json(F.struct(*catalogue.columns)).alias("payload")))
+    return camp.unionByName(shops)
+
+
+def publish_serving_tables(spark: SparkSession, base: str, url: str | None = None, as_of=AS_OF,
+                           properties: dict | None = None) -> DataFrame:
+    """Prepare (and, given a JDBC ``url``, write) the serving copies of the mart and the stores."""
+    rows = serving_rows(spark, base, as_of)
+    if url:
+        sinks.publish_jdbc(rows, url, "serving_records", properties or {})
+    return rows

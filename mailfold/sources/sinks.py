@@ -66,3 +66,9 @@ def append_rows(df: DataFrame, target: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+
+
+def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict, batch_size: int = 1000) -> None:
+    """Copy rows to a relational database table in batches (the caller's database applies upserts)."""
+    (df.write.mode("append").option("batchsize", batch_size)
+     .jdbc(url, table, properties=properties))
