@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.window import Window
 
@@ -194,7 +195,8 @@ def repair_one(text):
     return "failed", None
 
 
-@pandas_udf("parse_status string, annotation string")
+@pandas_udf(T.StructType([T.StructField("parse_status", T.StringType()),
+                          T.StructField("annotation", T.StringType())]))
 def _repair_batch(texts: pd.Series) -> pd.DataFrame:
     pairs = [repair_one(None if t is None or (isinstance(t, float) and pd.isna(t)) else t) for t in texts]
     return pd.DataFrame(pairs, columns=["parse_status", "annotation"])
