@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that arrives in fewer partitions than there are cores.
+
+    Body scans (term counts, link extraction, MIME decoding) are CPU-bound
+    per row.  A small table stored as one file is read as one split and
+    would run on one core; large inputs already arrive in many splits and
+    pass through untouched, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions import rules
+from ..functions.partitioning import spread_small_input
 from ..functions.text import contains_any, count_terms, lower_text, or_empty
 
 
@@ -117,7 +118,7 @@ def marketing_score(text: Column, html: Column, sender: Column, noreply_bonus: b
 def score_marketing(emails: DataFrame) -> DataFrame:
     """``score`` and ``is_marketing`` (score >= 3 and HTML present) per message."""
     score = marketing_score(F.col("text_content"), F.col("html_content"), F.col("sender_email"))
-    return emails.select("email_id", score.alias("score"),
+    return spread_small_input(emails).select("email_id", score.alias("score"),
                          ((score >= 3) & (or_empty("html_content") != "")).alias("is_marketing"))
 
 
@@ -138,7 +139,7 @@ def score_promotion(emails: DataFrame, own_terms: Sequence[str] = ()) -> DataFra
     rejected = (contains_any(content, rules.PITCH_TERMS)
                 | contains_any(lower_text("sender_email"), _lowered(own_terms))
                 | body.rlike("(?U)" + rules.PIPE_CODES7))
-    return emails.select("email_id", promo.alias("promo_score"), brand.alias("brand_score"),
+    return spread_small_input(emails).select("email_id", promo.alias("promo_score"), brand.alias("brand_score"),
                          ((promo >= 3) & (brand >= 1) & ~rejected).alias("passes"))
 
 
@@ -157,7 +158,7 @@ def categorize_emails(emails: DataFrame) -> DataFrame:
     noreply = F.instr(or_empty("sender_email"), "noreply") > 0
     category = (F.when(m >= 3, "marketing").when(c >= 2, "cold_email").when(noreply, "marketing")
                 .when(m > c, "marketing").when(c > 0, "cold_email").otherwise("warmup"))
-    return emails.select("email_id", m.alias("marketing_score"), c.alias("cold_score"),
+    return spread_small_input(emails).select("email_id", m.alias("marketing_score"), c.alias("cold_score"),
                          category.alias("category"))
 
 

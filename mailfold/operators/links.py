@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
+from ..functions.partitioning import spread_small_input
 from ..functions.text import contains_any, or_empty, strip
 from . import classify
 
@@ -52,7 +53,7 @@ def extract_links(emails: DataFrame) -> DataFrame:
     message as two aligned arrays and looked up by position.
     """
     html = F.col("html_content")
-    staged = emails.select(
+    staged = spread_small_input(emails).select(
         "email_id",
         kept_hrefs(html).alias("_urls"),
         F.regexp_extract_all(or_empty(html), F.lit(ANCHOR), 1).alias("_anchor_urls"),
@@ -72,7 +73,7 @@ def email_link_stats(emails: DataFrame) -> DataFrame:
     text, html = or_empty("text_content"), or_empty("html_content")
     preview = (F.when(text != "", F.concat(F.substring(text, 1, 200), F.lit("...")))
                .when(html != "", F.concat(F.substring(html, 1, 200), F.lit("..."))))
-    return emails.select(
+    return spread_small_input(emails).select(
         "email_id",
         F.size(urls).cast("long").alias("total_links"),
         F.size(F.filter(urls, is_tracking)).cast("long").alias("tracking_links"),
@@ -98,7 +99,7 @@ def content_link_array(html: Column, text: Column, domain: Column) -> Column:
 def content_links(emails: DataFrame) -> DataFrame:
     """One row per followable content link; ``rank`` from 0, sender-domain links first."""
     links = content_link_array(F.col("html_content"), F.col("text_content"), F.col("sender_domain"))
-    return (emails.select("email_id", F.posexplode(links).alias("rank", "url"))
+    return (spread_small_input(emails).select("email_id", F.posexplode(links).alias("rank", "url"))
             .select("email_id", F.col("rank").cast("int"), "url"))
 
 
@@ -130,7 +131,7 @@ def classify_link_intent(emails: DataFrame) -> DataFrame:
     """One row per loose link of each message with its intent; code-mail subjects are skipped."""
     subject = or_empty("subject")
     coded = subject.rlike(rules.END_CODE) | subject.rlike(rules.MID_CODE)
-    rows = (emails.filter(~coded)
+    rows = (spread_small_input(emails).filter(~coded)
             .select("email_id", "subject",
                     F.explode(loose_links(F.col("text_content"), F.col("html_content"))).alias("url")))
     return rows.select("email_id", "url", link_intent(F.col("url"), F.col("subject")).alias("intent"))

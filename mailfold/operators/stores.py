@@ -44,11 +44,15 @@ def _iso_time(c):
 def latest_store_documents(store_docs: DataFrame) -> DataFrame:
     """Newest document per store name by ``last_updated_at``.
 
+    Documents updated at the same time are told apart by domain, sales and
+    merchant name (larger wins), so reruns pick the same one.
+
     ``max_by`` is a partial aggregate, so each task keeps only its newest
     version per store before the shuffle: the exchange carries one row per
     store and task, not every version.
     """
-    order = F.coalesce(_iso_time("last_updated_at"), F.lit(_EPOCH_FLOOR).cast("timestamp"))
+    order = F.struct(F.coalesce(_iso_time("last_updated_at"), F.lit(_EPOCH_FLOOR).cast("timestamp")),
+                     "platform_domain", "estimated_sales_yearly", "merchant_name")
     fields = [c for c in store_docs.columns if c != "name"]
     return (store_docs
             .groupBy("name")

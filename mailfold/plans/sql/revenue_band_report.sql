@@ -1,7 +1,8 @@
 -- Revenue bands of stores that email us, written in the natural OR-join form.
 WITH docs AS (
   SELECT *, row_number() OVER (PARTITION BY name ORDER BY
-    coalesce(try_cast(replace(last_updated_at, 'Z', '') AS TIMESTAMP), TIMESTAMP '0001-01-01') DESC) AS rn
+    coalesce(try_cast(replace(last_updated_at, 'Z', '') AS TIMESTAMP), TIMESTAMP '0001-01-01') DESC,
+    platform_domain DESC NULLS LAST, estimated_sales_yearly DESC NULLS LAST, merchant_name DESC NULLS LAST) AS rn
   FROM store_docs
 ), stores AS (
   SELECT name AS store_id, platform_domain, estimated_sales_yearly FROM docs WHERE rn = 1

@@ -1,7 +1,8 @@
 -- Stores with any mail per band (EXISTS form), mean dollars rounded to whole dollars.
 WITH docs AS (
   SELECT *, row_number() OVER (PARTITION BY name ORDER BY
-    coalesce(try_cast(replace(last_updated_at, 'Z', '') AS TIMESTAMP), TIMESTAMP '0001-01-01') DESC) AS rn
+    coalesce(try_cast(replace(last_updated_at, 'Z', '') AS TIMESTAMP), TIMESTAMP '0001-01-01') DESC,
+    platform_domain DESC NULLS LAST, estimated_sales_yearly DESC NULLS LAST, merchant_name DESC NULLS LAST) AS rn
   FROM store_docs
 ), stores AS (
   SELECT platform_domain, estimated_sales_yearly / 100.0 AS dollars FROM docs

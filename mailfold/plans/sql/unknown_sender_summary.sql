@@ -1,7 +1,8 @@
 -- Mail volume from sender domains missing from the store catalogue.
 WITH docs AS (
   SELECT *, row_number() OVER (PARTITION BY name ORDER BY
-    coalesce(try_cast(replace(last_updated_at, 'Z', '') AS TIMESTAMP), TIMESTAMP '0001-01-01') DESC) AS rn
+    coalesce(try_cast(replace(last_updated_at, 'Z', '') AS TIMESTAMP), TIMESTAMP '0001-01-01') DESC,
+    platform_domain DESC NULLS LAST, estimated_sales_yearly DESC NULLS LAST, merchant_name DESC NULLS LAST) AS rn
   FROM store_docs
 ), keys AS (
   SELECT DISTINCT regexp_replace(regexp_replace(regexp_replace(lower(trim(platform_domain)), '^https?://', ''), '^www\.', ''), '/$', '') AS k
