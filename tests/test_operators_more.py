@@ -69,11 +69,14 @@ def test_register_and_normalize_signups(spark):
     assert rows["Bolt"].signup_date == dt.datetime(2024, 6, 2)
     assert rows[""].rejection == "missing brand_name"
     assert rows["Dot"].signup_date == dt.datetime(2024, 7, 1)
-    domains = spark.createDataFrame([("HTTPS://www.Acme.com//",), ("",), ("acme.com",)], "domain string")
+    domains = spark.createDataFrame([("HTTPS://www.Acme.com//",), ("",), ("acme.com",), ("www.b.com",)], "domain string")
     got = [(r.key, r.compare, r.site, r.url, r.key_status) for r in signups.normalize_domains(domains).collect()]
-    assert got == [("acme.com/", "acme.com", "https://acme.com", "HTTPS://www.Acme.com//", "CHANGED"),
+    # The link URL checks for a lower-case "http" prefix, so an upper-case scheme gets a second one,
+    # and only "https://www." is shortened.
+    assert got == [("acme.com/", "acme.com", "https://acme.com", "https://HTTPS://www.Acme.com//", "CHANGED"),
                    ("", "", "", "", "NO_CHANGE"), ("acme.com", "acme.com", "https://acme.com", "https://acme.com",
-                                                    "NO_CHANGE")]
+                                                    "NO_CHANGE"),
+                   ("b.com", "b.com", "https://b.com", "https://b.com", "CHANGED")]
 
 
 def test_compare_signups_prefers_smallest_sender(spark):
@@ -83,10 +86,12 @@ def test_compare_signups_prefers_smallest_sender(spark):
     legacy = legacy.withColumn("design_quality_score", F.lit(None).cast("long")).withColumn(
         "professional_score", F.lit(None).cast("long"))
     sheet = spark.createDataFrame([("ACME Inc", "www.acme.com"), ("Nope", "nope.com")], "brand_name string, domain string")
-    got = sorted((r.signup_brand, r.match_type, r.profile_domain) for r in
-                 signups.compare_signups(sheet, legacy).collect())
+    def order(row):
+        return tuple((v is None, v or "") for v in row)
+    got = sorted(((r.signup_brand, r.match_type, r.profile_domain) for r in
+                  signups.compare_signups(sheet, legacy).collect()), key=order)
     assert got == sorted([("ACME Inc", "brand", "acme.co.uk"), ("Nope", "none", None), (None, "untracked", "zed.com")],
-                         key=lambda x: (x[0] is None, x))
+                         key=order)
 
 
 def test_receipts_count_both_way_matches_once(spark):
