@@ -12,11 +12,12 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -24,7 +25,7 @@ def _fs(spark: SparkSession, path: str):
 
 def current_snapshot(spark: SparkSession, target: str) -> str | None:
     """Path of the current snapshot of ``target``, or None for a new table."""
-    fs, pointer = _fs(spark, f"{target}/{POINTER}")
+    fs, pointer = filesystem(spark, f"{target}/{POINTER}")
     if not fs.exists(pointer):
         return None
     stream = fs.open(pointer)
@@ -51,7 +52,7 @@ def write_snapshot(df: DataFrame, target: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    fs, pointer = _fs(spark, f"{target}/{POINTER}")
+    fs, pointer = filesystem(spark, f"{target}/{POINTER}")
     out = fs.create(pointer, True)
     try:
         out.write(name.encode("utf-8"))
@@ -72,3 +73,23 @@ def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict, batch_si
     """Copy rows to a relational database table in batches (the caller's database applies upserts)."""
     (df.write.mode("append").option("batchsize", batch_size)
      .jdbc(url, table, properties=properties))
+
+
+def write_table(df: DataFrame, target: str, mode: str = "append", day_column: str | None = None) -> None:
+    """Load rows into a table folder: ``append`` (creating it if missing) or ``replace`` (a new snapshot).
+
+    With ``day_column`` the rows are partitioned by the UTC date of that
+    timestamp (column ``day``), so readers filtering on a day range read only
+    those folders.  Replacing never deletes the earlier data: it writes a new
+    snapshot and moves the table's pointer to it (see ``read_current``).
+    """
+    partition_by = None
+    if day_column:
+        df = df.withColumn("day", F.to_date(F.col(day_column)))
+        partition_by = ["day"]
+    if mode == "append":
+        append_rows(df, target, partition_by)
+    elif mode == "replace":
+        write_snapshot(df, target, partition_by)
+    else:
+        raise ValueError(f"unknown write mode: {mode}")
