@@ -96,6 +96,19 @@ def read_envelopes(spark: SparkSession, path: str, field: str) -> DataFrame:
     return items.select("source_file", "position", "_item.*")
 
 
+def read_envelope_items(spark: SparkSession, path: str, field: str) -> DataFrame:
+    """As ``read_envelopes``, but each element as its exact JSON text (column ``item``).
+
+    Schema inference across documents cannot tell a missing key from a null
+    one; the text keeps that difference for loaders whose defaults depend on
+    it.  Each file is read whole, by one task.
+    """
+    docs = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("source_file"), "value")
+    items = F.when(F.ltrim(F.col("value")).startswith("["), F.from_json("value", "array<string>")).otherwise(
+        F.from_json("value", f"struct<`{field}`: array<string>>")[field])
+    return docs.select("source_file", F.posexplode(items).alias("position", "item"))
+
+
 def read_signup_list(spark: SparkSession, path: str) -> DataFrame:
     """A headered signup spreadsheet (CSV): brand, domain and address stripped; rows without brand or domain dropped.
 
