@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.domains import domain_compare, domain_key
 from ..functions.ranking import bounded_row_number
-from ..functions.text import strip
+from ..functions.text import blank_to_null, strip
 from .brands import one_row_join
 from .classify import since
 
@@ -75,7 +75,7 @@ def classify_errors(parsed: DataFrame) -> DataFrame:
 
 def failure_reasons(parsed: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most common failure reasons (``unknown`` when missing) and their share."""
-    failed = failed_lines(parsed).select(F.coalesce("reason", F.lit("unknown")).alias("reason"))
+    failed = failed_lines(parsed).select(F.coalesce(blank_to_null("reason"), F.lit("unknown")).alias("reason"))
     counts = failed.groupBy("reason").agg(F.count(F.lit(1)).alias("failures"))
     total = failed.agg(F.count(F.lit(1)).alias("_all"))
     top = counts.orderBy(F.col("failures").desc(), F.col("reason")).limit(k)

@@ -39,12 +39,14 @@ def parse_attempt_logs(logs: DataFrame) -> DataFrame:
     truncated to seconds; domains are lower-cased without scheme, ``www.``
     or trailing ``/``; a failure's reason becomes ``error_message`` (else its
     error); ``batch`` or ``batchNumber`` becomes the text ``batch_id``.
+    ``reason`` keeps the text as written (an empty reason stays empty).
     """
     v = parse_line(F.col("line"))
     staged = logs.select("source_file", "line_no", v.alias("_v"))
     ts = F.date_trunc("second", F.try_to_timestamp(_field(F.col("_v"), "timestamp")))
     success = outcome(F.col("source_file"))
-    reason = blank_to_null(_field(F.col("_v"), "reason"))
+    raw_reason = _field(F.col("_v"), "reason")
+    reason = blank_to_null(raw_reason)
     error = blank_to_null(_field(F.col("_v"), "error"))
     rows = staged.filter(F.col("_v").isNotNull()).select(
         "source_file", "line_no",
@@ -54,7 +56,7 @@ def parse_attempt_logs(logs: DataFrame) -> DataFrame:
         ts.alias("signup_timestamp"),
         F.when(~success, F.coalesce(reason, error)).otherwise(error).alias("error_message"),
         F.coalesce(_field(F.col("_v"), "batch"), _field(F.col("_v"), "batchNumber")).alias("batch_id"),
-        reason.alias("reason"), error.alias("error"),
+        raw_reason.alias("reason"), error.alias("error"),
         _field(F.col("_v"), "details").alias("details"),
         _field(F.col("_v"), "finalUrl").alias("final_url"),
         (F.try_variant_get(F.col("_v"), "$.processingTime", "double") / 1000.0).alias("processing_time_seconds"),
