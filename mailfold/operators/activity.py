@@ -63,7 +63,7 @@ def apply_activity(state: DataFrame, events: DataFrame) -> DataFrame:
     URL, and confirmation events add their email ids.
     """
     summed = (events.groupBy("brand_domain", "engagement_type")
-              .agg(F.count(F.lit(1)).alias("_n"), F.max_by(F.struct("activity_at", "url"), "activity_at").alias("_l"),
+              .agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct("activity_at", "url")).alias("_l"),
                    F.collect_set(F.when(F.col("engagement_type") == "confirmation", F.col("email_id"))).alias("_ids")))
     merged = state.join(summed, ["brand_domain", "engagement_type"], "full_outer")
     newer = F.col("_l.activity_at").isNotNull() & (F.col("last_activity").isNull()

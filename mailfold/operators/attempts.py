@@ -121,9 +121,8 @@ def failure_report(parsed: DataFrame, signals: DataFrame) -> DataFrame:
               .select("domain", error_type(F.col("_l.error")).alias("error_type"),
                       F.col("_l.details").alias("last_step")))
     pages = (signals.groupBy("domain")
-             .agg(F.max_by(F.struct("forms", "email_inputs", "platforms", "has_captcha"), F.col("fetched_at"))
-                  .alias("_p"))
-             .select("domain", "_p.*"))
+             .agg(F.max(F.struct("fetched_at", "forms", "email_inputs", "platforms", "has_captcha")).alias("_p"))
+             .select("domain", "_p.forms", "_p.email_inputs", "_p.platforms", "_p.has_captcha"))
     return (latest.join(pages, "domain", "left")
             .select("domain", F.coalesce("error_type", F.lit("unknown")).alias("error_type"), "forms",
                     "email_inputs", "platforms", "has_captcha", "last_step"))

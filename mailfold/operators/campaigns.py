@@ -220,8 +220,10 @@ def repair_annotations(analyses: DataFrame) -> DataFrame:
 
 def latest_analyses(analyses: DataFrame) -> DataFrame:
     """Per email id, the annotation with a screenshot and the latest analysis time
-    (ties: larger screenshot URL)."""
-    order = F.struct(F.col("analysis_timestamp").isNotNull(), "analysis_timestamp", "screenshot_url")
+    (ties: larger screenshot URL, then a present annotation, then the larger text,
+    so reruns pick the same row)."""
+    order = F.struct(F.col("analysis_timestamp").isNotNull(), "analysis_timestamp", "screenshot_url",
+                     F.col("gpt_analysis").isNotNull(), "gpt_analysis")
     return (analyses.filter(F.col("screenshot_url").isNotNull())
             .groupBy("email_id")
             .agg(F.max_by(F.struct("screenshot_url", "gpt_analysis"), order).alias("_a"))
@@ -258,10 +260,12 @@ def build_campaign_mart(analyses: DataFrame, emails: DataFrame, stores: DataFram
     headers = (emails.select("email_id", "sender_email", "sender_domain", "subject", "date_received",
                              "processed_at")
                .join(chosen.select("email_id"), "email_id", "left_semi"))
+    # Latest row per id; rows exported at the same time are told apart by their values
+    # (a present value wins over NULL), so reruns pick the same one.
     latest_mail = (headers.groupBy("email_id")
-                   .agg(F.max_by(F.struct("sender_email", "sender_domain", "subject", "date_received"),
-                                 F.col("processed_at")).alias("_e"))
-                   .select("email_id", "_e.*"))
+                   .agg(F.max(F.struct("processed_at", "sender_email", "sender_domain", "subject",
+                                       "date_received")).alias("_e"))
+                   .select("email_id", "_e.sender_email", "_e.sender_domain", "_e.subject", "_e.date_received"))
     joined = chosen.join(latest_mail, "email_id", "left")
     owners = domain_store_map(latest_mail, stores)
     store_cols = stores.select("store_id", "merchant_name",

@@ -146,10 +146,13 @@ def latest_email_per_domain(emails: DataFrame, as_of, days: int = 30, limit: int
 
 
 def latest_rows(emails: DataFrame, key: str = "email_id", order: str = "processed_at") -> DataFrame:
-    """The newest row per key (re-exports share an id), as a partial aggregate."""
+    """The newest row per key (re-exports share an id), as a partial aggregate.
+
+    Rows of the same time are told apart by their values, so reruns pick the same one.
+    """
     fields = [c for c in emails.columns if c != key]
-    return (emails.groupBy(key).agg(F.max_by(F.struct(*fields), F.col(order)).alias("_r"))
-            .select(key, "_r.*"))
+    return (emails.groupBy(key).agg(F.max(F.struct(F.col(order).alias("_order"), *fields)).alias("_r"))
+            .select(key, *[F.col(f"_r.{c}") for c in fields]))
 
 
 def pending_analysis(emails: DataFrame, analyses: DataFrame, as_of, days: int = 7) -> DataFrame:

@@ -18,11 +18,12 @@ INCREMENT_SCHEMA = ("signup_id string, brand_name string, brand_domain string, s
 
 
 def starting_signups(signup_rows: DataFrame) -> DataFrame:
-    """One row per signup id: the repeated row with the largest counter."""
+    """One row per signup id: the repeated row with the largest counter (then the larger values)."""
     fields = [c for c in signup_rows.columns if c != "signup_id"]
+    counter = F.coalesce("total_emails_received", F.lit(0)).alias("_counter")
     return (signup_rows.groupBy("signup_id")
-            .agg(F.max_by(F.struct(*fields), F.coalesce("total_emails_received", F.lit(0))).alias("_s"))
-            .select("signup_id", "_s.*"))
+            .agg(F.max(F.struct(counter, *fields)).alias("_s"))
+            .select("signup_id", *[F.col(f"_s.{c}") for c in fields]))
 
 
 def receipts_batch(batch: DataFrame, batch_id: int, start: DataFrame, legacy: DataFrame, target: str) -> None:
