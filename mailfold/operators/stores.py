@@ -8,7 +8,7 @@ them, so the catalogue is built in one aggregation.
 
 from __future__ import annotations
 
-from typing import Iterable
+from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,35 +41,51 @@ def _iso_time(c):
     return F.try_to_timestamp(F.regexp_replace(F.col(c), "Z$", ""))
 
 
-def latest_store_documents(store_docs: DataFrame) -> DataFrame:
-    """Newest document per store name by ``last_updated_at``.
+def latest_store_documents(store_docs: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """Newest document per store name by ``last_updated_at``, with ``fields`` (default: all).
 
     Documents updated at the same time are told apart by domain, sales and
     merchant name (larger wins), so reruns pick the same one.
 
     ``max_by`` is a partial aggregate, so each task keeps only its newest
     version per store before the shuffle: the exchange carries one row per
-    store and task, not every version.
+    store and task, not every version.  Column pruning cannot see through
+    the aggregated struct, so callers name the fields they need and the
+    scan reads only those (plus the four ordering columns).
     """
     order = F.struct(F.coalesce(_iso_time("last_updated_at"), F.lit(_EPOCH_FLOOR).cast("timestamp")),
                      "platform_domain", "estimated_sales_yearly", "merchant_name")
-    fields = [c for c in store_docs.columns if c != "name"]
+    if fields is None:
+        fields = [c for c in store_docs.columns if c != "name"]
+    else:
+        fields = [c for c in store_docs.columns if c != "name" and c in set(fields)]
     return (store_docs
             .groupBy("name")
             .agg(F.max_by(F.struct(*fields), order).alias("doc"))
             .select("name", "doc.*"))
 
 
-def flatten_stores(store_docs: DataFrame, app: str = EMAIL_APP) -> DataFrame:
-    """The 25-column stores table: one current row per store id.
+# Document fields behind the catalogue columns that are not copied under their own name.
+_SOURCES = {"store_id": (), "email": ("contact_info",), "klaviyo_installed_at": ("apps", "technologies"),
+            "klaviyo_active": ("apps", "technologies")}
+
+
+def flatten_stores(store_docs: DataFrame, app: str = EMAIL_APP, columns: Sequence[str] | None = None) -> DataFrame:
+    """The 25-column stores table: one current row per store id (or just ``columns`` of it).
 
     ``email`` is the first contact of type email.  The install date and
     active flag come from the last app whose name plus token mentions
     ``app`` (ignoring case); failing that the last technology naming it
     gives the date and the flag is false; with neither both are NULL.
+    Naming ``columns`` keeps the other document fields out of the scan.
     """
+    wanted = list(columns) if columns is not None else list(STORE_COLUMNS)
+    unknown = set(wanted) - set(STORE_COLUMNS)
+    if unknown:
+        raise ValueError(f"not catalogue columns: {sorted(unknown)}")
+    sources = {f for c in wanted for f in _SOURCES.get(c, (c,))}
     needle = app.lower()
-    docs = latest_store_documents(store_docs)
+    docs = latest_store_documents(store_docs, sorted(sources))
     emails = F.filter("contact_info", lambda x: x["type"] == "email")
     apps = F.filter("apps", lambda x: F.instr(F.lower(F.concat(F.coalesce(x["name"], F.lit("")),
                                                                F.coalesce(x["token"], F.lit("")))),
@@ -80,25 +96,19 @@ def flatten_stores(store_docs: DataFrame, app: str = EMAIL_APP) -> DataFrame:
     last_tech = F.try_element_at(techs, F.lit(-1))
     has_app = F.coalesce(F.size(apps), F.lit(0)) > 0
     has_tech = F.coalesce(F.size(techs), F.lit(0)) > 0
-    installed = (F.when(has_app, last_app["installed_at"])
-                 .when(has_tech, last_tech["installed_at"]))
-    active = (F.when(has_app, F.coalesce(last_app["state"] == "active", F.lit(False)))
-              .when(has_tech, F.lit(False)))
-    return docs.select(
-        F.col("name").alias("store_id"), "platform_domain", "merchant_name", "platform",
-        "country_code", "region", "subregion", "location", "state", "created_at",
-        "last_updated_at",
-        F.try_element_at(emails, F.lit(1))["value"].alias("email"),
-        "contact_page", "about_us", "title", "description",
-        installed.alias("klaviyo_installed_at"), active.alias("klaviyo_active"),
-        "avg_price", "product_count", "employee_count", "estimated_sales_yearly",
-        "estimated_page_views", "rank", "categories",
-    )
+    derived = {
+        "store_id": F.col("name"),
+        "email": F.try_element_at(emails, F.lit(1))["value"],
+        "klaviyo_installed_at": F.when(has_app, last_app["installed_at"]).when(has_tech, last_tech["installed_at"]),
+        "klaviyo_active": (F.when(has_app, F.coalesce(last_app["state"] == "active", F.lit(False)))
+                           .when(has_tech, F.lit(False))),
+    }
+    return docs.select(*[derived.get(c, F.col(c)).alias(c) for c in wanted])
 
 
 def store_catalogue(store_docs: DataFrame) -> DataFrame:
     """The catalogue columns served to other jobs."""
-    return flatten_stores(store_docs).select(*CATALOGUE_COLUMNS)
+    return flatten_stores(store_docs, columns=CATALOGUE_COLUMNS)
 
 
 def top_stores_by_sales(stores: DataFrame, k: int = 10000) -> DataFrame:

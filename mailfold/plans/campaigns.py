@@ -11,10 +11,15 @@ from ..sources.tables import Tables
 
 AS_OF = "2024-07-01 00:00:00"
 
+# Catalogue columns the mart and the detail drawer read; other document fields stay unscanned.
+MART_STORE_COLUMNS = ("store_id", "merchant_name", "estimated_sales_yearly")
+DETAIL_STORE_COLUMNS = MART_STORE_COLUMNS + ("description", "about_us", "location", "state", "country_code")
+
 
 def _mart(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, base)
-    return campaigns.build_campaign_mart(t.analyses, t.emails, stores.flatten_stores(t.store_docs), as_of)
+    return campaigns.build_campaign_mart(t.analyses, t.emails,
+                                         stores.flatten_stores(t.store_docs, columns=MART_STORE_COLUMNS), as_of)
 
 
 def build_campaign_mart(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
@@ -69,7 +74,7 @@ def campaign_page(spark: SparkSession, base: str, as_of=AS_OF, brand=None, theme
 def campaign_detail(spark: SparkSession, base: str, email_id: str | None = None, as_of=AS_OF) -> DataFrame:
     """One campaign with its store's details; by default the newest campaign."""
     t = Tables(spark, base)
-    catalogue = stores.flatten_stores(t.store_docs)
+    catalogue = stores.flatten_stores(t.store_docs, columns=DETAIL_STORE_COLUMNS)
     mart = campaigns.build_campaign_mart(t.analyses, t.emails, catalogue, as_of)
     if email_id is None:
         ids = (mart.orderBy(F.col("date_received").desc_nulls_last(), F.col("email_id")).limit(1)

@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import revenue, stores
 from ..sources.tables import Tables
 
+# Catalogue columns the sales and revenue jobs read; the rest of each store document is never scanned.
+SALES_COLUMNS = ("store_id", "platform_domain", "merchant_name", "estimated_sales_yearly")
+
 
 def revenue_band_report(spark: SparkSession, base: str) -> DataFrame:
     """How many stores that email us fall in each yearly-sales band, with min, max and mean."""
     t = Tables(spark, base)
-    catalogue = stores.flatten_stores(t.store_docs)
+    catalogue = stores.flatten_stores(t.store_docs, columns=SALES_COLUMNS)
     return revenue.revenue_band_report(catalogue, t.emails)
 
 
 def revenue_band_summary(spark: SparkSession, base: str) -> DataFrame:
     """Stores with any mail per band and their mean sales, without join fan-out."""
     t = Tables(spark, base)
-    return revenue.revenue_band_summary(stores.flatten_stores(t.store_docs), t.emails)
+    return revenue.revenue_band_summary(stores.flatten_stores(t.store_docs, columns=SALES_COLUMNS), t.emails)
 
 
 def load_store_catalogue(spark: SparkSession, base: str) -> DataFrame:
@@ -28,13 +31,13 @@ def load_store_catalogue(spark: SparkSession, base: str) -> DataFrame:
 
 def top_stores_by_sales(spark: SparkSession, base: str, k: int = 10000) -> DataFrame:
     """The largest stores by yearly sales for the serving catalogue."""
-    return stores.top_stores_by_sales(stores.flatten_stores(Tables(spark, base).store_docs), k)
+    return stores.top_stores_by_sales(stores.flatten_stores(Tables(spark, base).store_docs, columns=SALES_COLUMNS), k)
 
 
 def uncovered_stores(spark: SparkSession, base: str, exclude=(), use_attempts: bool = True) -> DataFrame:
     """Catalogue stores with no mail and no signup attempt yet."""
     t = Tables(spark, base)
-    return stores.uncovered_stores(stores.flatten_stores(t.store_docs), t.emails,
+    return stores.uncovered_stores(stores.flatten_stores(t.store_docs, columns=("store_id",)), t.emails,
                                    t.attempts if use_attempts else None, exclude)
 
 
@@ -47,11 +50,11 @@ def unknown_sender_domains(spark: SparkSession, base: str) -> DataFrame:
     """Sender domains matching no catalogue store, ranked by mail volume."""
     t = Tables(spark, base)
     return stores.rank_unknown_senders(
-        stores.unknown_sender_counts(t.emails, stores.flatten_stores(t.store_docs)))
+        stores.unknown_sender_counts(t.emails, stores.flatten_stores(t.store_docs, columns=("platform_domain",))))
 
 
 def unknown_sender_summary(spark: SparkSession, base: str) -> DataFrame:
     """Volume summary of mail from senders missing from the catalogue."""
     t = Tables(spark, base)
     return stores.unknown_sender_summary(
-        stores.unknown_sender_counts(t.emails, stores.flatten_stores(t.store_docs)))
+        stores.unknown_sender_counts(t.emails, stores.flatten_stores(t.store_docs, columns=("platform_domain",))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from mailfold.operators import attempts, mailbox, pages, signups, stores
@@ -127,3 +128,18 @@ def test_top_stores_ranks_and_sample_is_repeatable(spark):
     first = [r.store_id for r in stores.sample_rows(shops.select("store_id"), "store_id", 10, 7).collect()]
     again = [r.store_id for r in stores.sample_rows(shops.select("store_id"), "store_id", 10, 7).collect()]
     assert len(set(first)) == 10 and sorted(first) == sorted(again)
+
+
+def test_catalogue_columns_match_full_build_and_prune_the_scan(spark, sf001):
+    from mailfold.sources.tables import read_table
+    docs = read_table(spark, sf001, "store_docs")
+    full = stores.flatten_stores(docs)
+    for cols in [("store_id",), ("store_id", "platform_domain", "merchant_name", "estimated_sales_yearly"),
+                 ("email", "klaviyo_active", "klaviyo_installed_at", "store_id"), stores.CATALOGUE_COLUMNS]:
+        narrow = stores.flatten_stores(docs, columns=cols)
+        assert narrow.columns == list(cols)
+        assert sorted(map(tuple, narrow.collect()), key=repr) == sorted(map(tuple, full.select(*cols).collect()), key=repr)
+    plan = stores.flatten_stores(docs, columns=("store_id", "merchant_name"))._jdf.queryExecution().executedPlan().toString()
+    assert "about_us" not in plan and "technologies" not in plan
+    with pytest.raises(ValueError):
+        stores.flatten_stores(docs, columns=("store_id", "no_such_column"))
