@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from mailfold.plans import attempts, brands, campaigns, coverage, mail, signups
+from mailfold.plans import attempts, brands, campaigns, coverage, mail, signups, streams
 from mailfold.plans import sql as sql_files
 from mailfold.sources.tables import TABLES
 
@@ -86,6 +86,9 @@ QUERIES = {
     "load_attempt_logs": attempts.load_attempt_logs,
     "page_signals": attempts.page_signals,
     "refresh_signup_receipts": signups.refresh_signup_receipts,
+    "failure_report": attempts.failure_report,
+    "stream_attempt_progress": streams.stream_attempt_progress,
+    "stream_signup_receipts": streams.stream_signup_receipts,
 }
 
 
