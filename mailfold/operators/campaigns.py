@@ -105,18 +105,22 @@ def explode_content_blocks(analyses: DataFrame) -> DataFrame:
 
 
 def profile_json_keys(analyses: DataFrame, keywords: Sequence[str] = ("discount", "design", "product"),
-                      max_depth: int = 8) -> DataFrame:
+                      max_depth: int | None = None) -> DataFrame:
     """Key paths of annotation documents whose last key holds a keyword, with document counts.
 
     Objects are descended into, and of an array only its first element when
     that is an object (written ``[0]``).  Each level is one explode, so the
-    work grows with the documents, not with a driver-side walk.
+    work grows with the documents, not with a driver-side walk.  Levels are
+    added until no document has a deeper object (or ``max_depth`` levels,
+    when given); the check is one small job per level.
     """
     level = (analyses.select(parse_stored_json(F.col("gpt_analysis")).alias("_v"))
              .filter(F.col("_v").isNotNull())
              .select(F.lit("").alias("_prefix"), F.col("_v")))
     found = None
-    for _ in range(max_depth):
+    depth = 0
+    while max_depth is None or depth < max_depth:
+        depth += 1
         entries = level.select("_prefix", F.explode(F.try_variant_get("_v", "$", "map<string,variant>"))
                                .alias("_key", "_value"))
         entries = entries.withColumn(
@@ -134,6 +138,8 @@ def profile_json_keys(analyses: DataFrame, keywords: Sequence[str] = ("discount"
                  .select(F.when(kind.startswith("OBJECT"), F.col("path"))
                          .otherwise(F.concat(F.col("path"), F.lit("[0]"))).alias("_prefix"),
                          F.when(kind.startswith("OBJECT"), F.col("_value")).otherwise(first).alias("_v")))
+        if level.isEmpty():
+            break
     return found.groupBy("path").agg(F.count(F.lit(1)).alias("documents"))
 
 
