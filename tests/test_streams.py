@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -96,3 +97,41 @@ def test_session_stream_equals_batch_with_late_lines(spark, sf001):
     streamed = progress.current_sessions(spark, target)
     expected = progress.sessionize(attempt_logs.parse_attempt_logs(t.attempt_logs))
     assert spark_rows(streamed) == spark_rows(expected)
+
+
+def _log_rows(spark, entries, name):
+    """Bot-log lines (made up for the test) as rows of the stored log table."""
+    rows = [(f"logs/{name}/{'successful' if ok else 'failed'}_signups.jsonl", i + 1,
+             '{"timestamp": "%s", "domain": "%s", "email": "m@x.io", "success": %s}' % (ts, dom, str(ok).lower()))
+            for i, (ts, dom, ok) in enumerate(entries)]
+    return spark.createDataFrame(rows, progress.LOG_SCHEMA)
+
+
+def test_sessions_split_on_gaps_over_five_minutes(spark):
+    lines = _log_rows(spark, [
+        ("2024-03-01T10:00:00Z", "a.com", True), ("2024-03-01T10:00:00Z", "B.com", False),
+        ("2024-03-01T10:05:00Z", "a.com", True),          # exactly five minutes: same session
+        ("2024-03-01T10:10:00.000001Z", "c.com", True),   # the timestamp is cut to seconds: 10:10:00
+        ("2024-03-01T10:15:01Z", "c.com", False),         # five minutes and one second: a new session
+    ], "gaps")
+    got = sorted(tuple(r) for r in progress.sessionize(attempt_logs.parse_attempt_logs(lines)).collect())
+    t = dt.datetime.fromisoformat
+    assert got == [(t("2024-03-01 10:00:00"), t("2024-03-01 10:15:00"), 4, 3, 1, 3),
+                   (t("2024-03-01 10:15:01"), t("2024-03-01 10:20:01"), 1, 0, 1, 1)]
+
+
+def test_late_line_bridges_two_stored_sessions(spark):
+    work = tempfile.mkdtemp(prefix="progress-late-")
+    source, target, ck = (os.path.join(work, n) for n in ("source", "target", "checkpoint"))
+    first = _log_rows(spark, [("2024-03-01T10:00:00Z", "a.com", True), ("2024-03-01T10:10:00Z", "b.com", True),
+                              ("2024-03-02T08:00:00Z", "c.com", False)], "first")
+    late = _log_rows(spark, [("2024-03-01T10:05:00Z", "d.com", False)], "late")
+    first.coalesce(1).write.parquet(os.path.join(work, "staged", "part-0"))
+    late.coalesce(1).write.parquet(os.path.join(work, "staged", "part-1"))
+    _stage([os.path.join(work, "staged", "part-0")], source)
+    progress.start_progress_stream(spark, source, target, ck).awaitTermination()
+    assert progress.current_sessions(spark, target).count() == 3
+    _stage([os.path.join(work, "staged", "part-1")], source)
+    progress.start_progress_stream(spark, source, target, ck).awaitTermination()
+    got = sorted((r.attempts, r.successes, r.failures, r.domains) for r in progress.current_sessions(spark, target).collect())
+    assert got == [(1, 0, 1, 1), (3, 2, 1, 3)]
