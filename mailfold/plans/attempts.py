@@ -120,21 +120,33 @@ def activity_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def planned_activity(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """This run's engagement actions, derived from the mail: the first content link of each due
-    domain's newest marketing email, and the confirm link of each open confirmation."""
+    domain's newest marketing email, and the confirm link of each open confirmation.
+
+    One action per due domain and per open confirmation: an email exported more than once is
+    read from its newest export.  Only the few chosen emails are narrowed to that export, so no
+    other mail bodies move through a shuffle.
+    """
     t = Tables(spark, base)
     emails = t.emails
     due = activity.activity_due(emails, t.activity_state, classify.confirmation_emails(emails, as_of), as_of)
     due = due.filter("due")
     newest = mailbox.latest_email_per_domain(emails, as_of).select("sender_domain", F.col("email_id").alias("_latest"))
-    first_links = links.content_links(emails).filter(F.col("rank") == 0).select(F.col("email_id").alias("_latest"), "url")
-    engagement = (due.filter(F.col("kind") == "engagement").select("sender_domain")
-                  .join(newest, "sender_domain").join(first_links, "_latest")
+    chosen = (due.filter(F.col("kind") == "engagement").select("sender_domain").distinct()
+              .join(newest, "sender_domain"))
+    bodies = mailbox.latest_rows(emails.join(chosen.select(F.col("_latest").alias("email_id")), "email_id", "left_semi")
+                                 .select("email_id", "processed_at", "sender_domain", "subject", "text_content",
+                                         "html_content"))
+    first_links = links.content_links(bodies).filter(F.col("rank") == 0).select(F.col("email_id").alias("_latest"), "url")
+    engagement = (chosen.join(first_links, "_latest")
                   .select(F.col("sender_domain").alias("brand_domain"), F.lit("engagement").alias("engagement_type"),
                           F.lit(as_of).cast("timestamp").alias("activity_at"), "url",
                           F.col("_latest").alias("email_id")))
-    confirm_links = links.confirmation_links(emails, as_of).select("email_id", F.col("link").alias("url"))
-    confirmation = (due.filter(F.col("kind") == "confirmation").select("sender_domain", "email_id")
-                    .join(confirm_links, "email_id").filter(F.col("url").isNotNull())
+    open_ones = due.filter(F.col("kind") == "confirmation").select("sender_domain", "email_id").distinct()
+    messages = mailbox.latest_rows(emails.join(open_ones.select("email_id"), "email_id", "left_semi")
+                                   .select("email_id", "processed_at", "sender_domain", "subject", "text_content",
+                                           "html_content"))
+    confirm_links = links.confirmation_links(messages, as_of).select("email_id", F.col("link").alias("url"))
+    confirmation = (open_ones.join(confirm_links, "email_id").filter(F.col("url").isNotNull())
                     .select(F.col("sender_domain").alias("brand_domain"),
                             F.lit("confirmation").alias("engagement_type"),
                             F.lit(as_of).cast("timestamp").alias("activity_at"), "url", "email_id"))

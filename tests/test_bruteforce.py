@@ -80,3 +80,14 @@ def test_json_key_profile_matches_python(spark, data_root, folder):
                 counts[path] = counts.get(path, 0) + 1
     got = {r.path: r.documents for r in campaigns.profile_json_keys(analyses).collect()}
     assert got == counts
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_planned_activity_has_one_action_per_target(spark, data_root, folder):
+    from mailfold.plans import attempts as attempt_jobs
+    planned = attempt_jobs.planned_activity(spark, os.path.join(data_root, folder)).collect()
+    keys = [(r.engagement_type, r.brand_domain, r.email_id) for r in planned]
+    assert len(keys) == len(set(keys))
+    engaged = [r.brand_domain for r in planned if r.engagement_type == "engagement"]
+    assert len(engaged) == len(set(engaged))
+    assert all(r.url and r.url.startswith("http") for r in planned)
