@@ -91,3 +91,28 @@ def test_planned_activity_has_one_action_per_target(spark, data_root, folder):
     engaged = [r.brand_domain for r in planned if r.engagement_type == "engagement"]
     assert len(engaged) == len(set(engaged))
     assert all(r.url and r.url.startswith("http") for r in planned)
+
+
+def test_store_sample_is_an_exact_repeatable_subset(spark, data_root):
+    from mailfold.plans import coverage
+    base = os.path.join(data_root, "sf0.01")
+    uncovered = {r.store_id for r in coverage.uncovered_stores(spark, base).collect()}
+    for n in (1, len(uncovered), len(uncovered) + 5):
+        first = [r.store_id for r in coverage.sample_uncovered_stores(spark, base, n=n, seed=11).collect()]
+        again = [r.store_id for r in coverage.sample_uncovered_stores(spark, base, n=n, seed=11).collect()]
+        assert len(first) == len(set(first)) == min(n, len(uncovered))
+        assert set(first) <= uncovered and sorted(first) == sorted(again)
+
+
+def test_daily_sender_sketches_stay_within_five_percent(spark, data_root):
+    from mailfold.operators import mailbox
+    emails = Tables(spark, os.path.join(data_root, "sf0.1")).emails
+    exact = (emails.groupBy(F.to_date("processed_at").alias("day"), "mailbox_email")
+             .agg(F.count(F.lit(1)).alias("m"), F.countDistinct(F.lower("sender_email")).alias("s"),
+                  F.countDistinct("sender_domain").alias("d")))
+    rows = mailbox.approx_daily_senders(emails).join(exact, ["day", "mailbox_email"]).collect()
+    assert rows and all(r.messages == r.m for r in rows)
+    for est, true in (("senders", "s"), ("domains", "d")):
+        close = [abs(r[est] - r[true]) <= 0.05 * r[true] for r in rows]
+        assert sum(close) >= 0.95 * len(rows)
+        assert all(r[est] == r[true] for r in rows if r[true] <= 100)
