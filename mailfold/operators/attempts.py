@@ -114,6 +114,22 @@ def run_progress(parsed: DataFrame, as_of, total: int | None = None) -> DataFram
                         rate.alias("rate"), eta.cast("long").alias("eta_minutes"))
 
 
+def attempt_throughput(parsed: DataFrame, window: str = "1 hour") -> DataFrame:
+    """Throughput history of a signup run: attempts, successes and failures per tumbling window.
+
+    Windows with no attempt are absent.  Counts are partial aggregates, so a
+    burst inside one window costs one row per task in the shuffle.
+    """
+    ok = F.col("success") == F.lit(True)
+    counts = (parsed.filter(F.col("signup_timestamp").isNotNull())
+              .groupBy(F.window("signup_timestamp", window).alias("_w"))
+              .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(ok).alias("successes"),
+                   F.count_if(F.col("success") == F.lit(False)).alias("failures")))
+    return counts.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                         "attempts", "successes", "failures",
+                         F.round(F.col("successes") * 100.0 / F.col("attempts"), 1).alias("success_pct"))
+
+
 def failure_report(parsed: DataFrame, signals: DataFrame) -> DataFrame:
     """Per failed domain: error type of its latest failure and what its latest stored page showed."""
     latest = (failed_lines(parsed).groupBy("domain")

@@ -64,6 +64,17 @@ def run_progress(spark: SparkSession, base: str, as_of=AS_OF, total: int | None
     return attempts.run_progress(_parsed(spark, base), as_of, total)
 
 
+def attempt_throughput(spark: SparkSession, base: str, window: str = "1 hour") -> DataFrame:
+    """Attempts, successes and failures of the bot logs per hour: the run's throughput history."""
+    return attempts.attempt_throughput(_parsed(spark, base), window)
+
+
+def attempt_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Activity sessions of the bot logs in one batch pass (the session stream's result)."""
+    from ..streaming import progress
+    return progress.sessionize(_parsed(spark, base))
+
+
 def page_signals(spark: SparkSession, base: str) -> DataFrame:
     return pages.page_signals(Tables(spark, base).signup_pages).drop("fetched_at")
 

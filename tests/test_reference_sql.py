@@ -92,6 +92,7 @@ QUERIES = {
     "compare_tables": attempts.compare_tables,
     "quarantined_log_lines": attempts.quarantined_log_lines,
     "rejected_signups": signups.rejected_signups,
+    "attempt_throughput": attempts.attempt_throughput,
 }
 
 
@@ -112,3 +113,10 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     expected = duck_rows(duck_for(base), sql_files.read(name))
     got = spark_rows(QUERIES[name](spark, base))
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_batch_sessions_match_the_session_sql(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    expected = duck_rows(duck_for(base), sql_files.read("stream_attempt_progress"))
+    assert spark_rows(attempts.attempt_sessions(spark, base)) == expected
