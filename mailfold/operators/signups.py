@@ -202,11 +202,18 @@ def gap_summary(gap: DataFrame) -> DataFrame:
 # --- receipt counters ---------------------------------------------------------
 
 def email_brands(emails: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Each email's brand: its annotation's brand for the same sender and subject, else its domain brand."""
+    """Mail per (sender, subject, domain) with its brand: the annotation's brand for that sender
+    and subject, else the domain brand; ``_n`` messages, ``_first`` and ``_last`` processing time.
+
+    Mail is counted before the annotation join, so a campaign sent to many
+    mailboxes joins once instead of once per copy.
+    """
+    mail = (emails.groupBy("sender_email", "subject", "sender_domain")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("processed_at").alias("_first"),
+                 F.max("processed_at").alias("_last")))
     annotated = (legacy.filter(F.col("brand_name").isNotNull() & (F.col("brand_name") != ""))
                  .groupBy("sender_email", "subject").agg(F.min("brand_name").alias("_annotated")))
-    return (emails.select("sender_email", "subject", "sender_domain", "processed_at")
-            .join(annotated, ["sender_email", "subject"], "left")
+    return (mail.join(annotated, ["sender_email", "subject"], "left")
             .withColumn("brand", F.coalesce("_annotated", domain_brand(F.col("sender_domain"))))
             .drop("_annotated"))
 
@@ -219,8 +226,7 @@ def receipt_totals(signups: DataFrame, branded: DataFrame) -> DataFrame:
     domain are counted once.
     """
     mail = (branded.groupBy(F.lower("brand").alias("_brand"), "sender_domain")
-            .agg(F.count(F.lit(1)).alias("_n"), F.min("processed_at").alias("_first"),
-                 F.max("processed_at").alias("_last")))
+            .agg(F.sum("_n").alias("_n"), F.min("_first").alias("_first"), F.max("_last").alias("_last")))
     keys = (signups.filter(F.col("signup_status").isNotNull() & (F.col("signup_status") != "inactive"))
             .select("signup_id", "brand_name", "brand_domain", "signup_status").distinct()
             .withColumn("_sb", F.lower("brand_name")))
