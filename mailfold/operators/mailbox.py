@@ -168,3 +168,26 @@ def pending_analysis(emails: DataFrame, analyses: DataFrame, as_of, days: int =
     return (latest.filter(F.col("processed_at") >= start.cast("timestamp"))
             .join(done, "email_id", "left_anti")
             .select("email_id", "sender_domain", "subject", "processed_at"))
+
+
+def sender_domain_history(emails: DataFrame) -> DataFrame:
+    """Per sender domain and week (Monday, UTC): messages, mailboxes reached, the domain's first
+    and last mail, and whether the week is its first (``new``), its latest (``latest``) or neither.
+
+    The mail time is the received time, else the export time when the Date
+    header could not be read.  Weekly counts are partial aggregates and the
+    per-domain span has one row per domain, so a domain holding a large
+    share of the mail never lands in a single task whole.
+    """
+    at = F.coalesce("date_received", "processed_at")
+    rows = (emails.select("sender_domain", "mailbox_email", at.alias("_t"))
+            .filter(F.col("sender_domain").isNotNull() & F.col("_t").isNotNull()))
+    week = lambda c: F.date_trunc("week", c).cast("date")
+    weekly = (rows.groupBy("sender_domain", week(F.col("_t")).alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("messages"), F.countDistinct("mailbox_email").alias("mailboxes")))
+    span = rows.groupBy("sender_domain").agg(F.min("_t").alias("first_mail"), F.max("_t").alias("last_mail"))
+    status = (F.when(F.col("week_start") == week(F.col("first_mail")), "new")
+              .when(F.col("week_start") == week(F.col("last_mail")), "latest").otherwise("active"))
+    return (weekly.join(span, "sender_domain")
+            .select("sender_domain", "week_start", "messages", "mailboxes", "first_mail", "last_mail",
+                    status.alias("status")))

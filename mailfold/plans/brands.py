@@ -111,3 +111,8 @@ def asset_stats(spark: SparkSession, base: str, prefix: str = "screenshots/") ->
 def expired_assets(spark: SparkSession, base: str, as_of=AS_OF, days: int = 90) -> DataFrame:
     """Screenshots past the retention period."""
     return assets.expired_assets(Tables(spark, base).assets, as_of, days)
+
+
+def sender_domain_history(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly mail of every sender domain with its first and last mail, for spotting new and lapsed senders."""
+    return mailbox.sender_domain_history(Tables(spark, base).emails)

@@ -93,6 +93,7 @@ QUERIES = {
     "quarantined_log_lines": attempts.quarantined_log_lines,
     "rejected_signups": signups.rejected_signups,
     "attempt_throughput": attempts.attempt_throughput,
+    "sender_domain_history": brands.sender_domain_history,
 }
 
 
