@@ -13,7 +13,7 @@ import os
 from array import array
 
 PROBE = ("ab", "c.", "Ünit", "7")
-REMEMBERED = 400_000  # distinct words kept by a task
+REMEMBERED = 1_000_000  # distinct words kept by a task
 
 
 def read_tokenizer(path: str) -> tuple[str, bytes]:
@@ -48,17 +48,37 @@ class Encoder:
             raise ValueError(f"unknown tokenizer file kind: {kind}")
         apart = [i for ids in self._many(list(PROBE)) for i in ids]
         self.by_word = all(self._many([gap.join(PROBE)])[0] == apart for gap in (" ", "\n", " \t\r\n "))
+        self._folds = self.by_word and self._many(["Ab, aB."]) == self._many(["ab , ab ."])
         self._words: dict[bytes, bytes] = {}
         self._counts: dict[bytes, int] = {}
 
     def _learn(self, words: list[bytes], known: dict, value) -> None:
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            for w, ids in zip(new, self._many([w.decode("utf-8", "replace") for w in new])):
-                known[w] = value(ids)
+        """Add the words not yet known; each distinct stem among them is encoded once."""
+        new = {w for w in words if w not in known}
+        if not new:
+            return
+        if len(known) + 2 * len(new) > REMEMBERED:
+            known.clear()
+            new = set(words)
+        parts = {w: self._parts(w) for w in new}
+        stems = [s for s in {s for p in parts.values() for s in p} if s not in known]
+        if stems:
+            known.update(zip(stems, map(value, self._many([s.decode("utf-8", "replace") for s in stems]))))
+        for word, p in parts.items():
+            known[word] = known[p[0]] + known[p[1]] if len(p) > 1 else known[p[0]]
+
+    def _parts(self, word: bytes) -> tuple[bytes, ...]:
+        """The word in small letters, and apart from it a full stop or comma after its last letter.
+
+        Only for tokenizers that do both themselves; words that might hold a
+        special string of the tokenizer stay whole.
+        """
+        if not self._folds or b"<" in word:
+            return (word,)
+        small = word.lower()
+        if small[-1:] in (b".", b",") and small[:-1].decode("utf-8", "replace")[-1:].isalpha():
+            return small[:-1], small[-1:]
+        return (small,)
 
     def ids(self, text: bytes) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
