@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import text_bytes
-from .tokens import Encoder, read_tokenizer
+from .tokens import read_tokenizer, worker_encoder
 
 TIERS = (512, 1024, 2048, 4096)
 BLOCK_TOKENS = 1 << 21  # tokens that a task holds before it packs them
@@ -98,7 +98,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2,
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(stream):
-        encoder, end = Encoder(spec), int(end_id).to_bytes(4, "little")
+        encoder, end = worker_encoder(spec), int(end_id).to_bytes(4, "little")
         task = TaskContext.get().partitionId() << 33
         tokens, doc_ids, rows, steps, made = {}, {}, [], {}, 0
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 from ..sources.sinks import filesystem
 from .batches import text_bytes
-from .tokens import Encoder, read_tokenizer, version_digest
+from .tokens import Encoder, read_tokenizer, worker_encoder, version_digest
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 
@@ -28,7 +28,7 @@ def _content(by_word: bool):
 
 def _encode(texts: DataFrame, spec) -> DataFrame:
     def run(stream):
-        encoder = Encoder(spec)
+        encoder = worker_encoder(spec)
         for batch in stream:
             counts = [encoder.count(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], names=["digest", "n_tokens"])
