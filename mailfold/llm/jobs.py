@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import mixing, packing, pseudonyms, quality, simhash, token_counts
+from . import embeddings, licences, mixing, packing, pseudonyms, quality, simhash, token_counts
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 LONG_DOCUMENT = 2048  # tokens
@@ -65,3 +65,13 @@ def token_lengths(spark: SparkSession, base: str) -> DataFrame:
     counts = token_counts.count_tokens(read_table(spark, base, "documents"), tokenizer_path(),
                                        fresh_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > LONG_DOCUMENT)
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Links, components and representatives of all embeddings."""
+    return embeddings.near_duplicate_vectors(read_table(spark, base, "embeddings"))
+
+
+def licence_notices(spark: SparkSession, base: str) -> DataFrame:
+    """The licences named in all documents."""
+    return licences.scan_licences(read_table(spark, base, "documents"))

@@ -21,9 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.graph import connected_groups
 from ..session import ensure_checkpoint_dir
 from .batches import map_texts
+from .components import component_of
 
 SEED = 42
 BANDS, BAND_BITS, PER_BAND = 4, 16, 12
@@ -154,12 +154,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle).checkpoint()
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    one_way = fingerprint_links(classes)
-    both = one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    groups = connected_groups(both.select(F.col("src").alias("node")).distinct(), both)
+    groups = component_of(fingerprint_links(classes))
     members = classes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    named = members.groupBy("group_id").agg(F.min("first_id").alias("least")).filter(F.col("group_id").isNotNull())
-    labels = (members.join(named, "group_id", "left")
+    named = members.groupBy("component").agg(F.min("first_id").alias("least")).filter(F.col("component").isNotNull())
+    labels = (members.join(named, "component", "left")
               .select("fingerprint", F.coalesce("least", "first_id").alias("component_id")))
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
