@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import embeddings, licences, mixing, packing, pseudonyms, quality, simhash, token_counts
+from . import embeddings, licences, mixing, packing, pseudonyms, quality, repeats, simhash, token_counts
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 LONG_DOCUMENT = 2048  # tokens
@@ -75,3 +75,8 @@ def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def licence_notices(spark: SparkSession, base: str) -> DataFrame:
     """The licences named in all documents."""
     return licences.scan_licences(read_table(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones, as sizes and a checksum."""
+    return repeats.remove_repeats(read_table(spark, base, "documents")).drop("kept")
