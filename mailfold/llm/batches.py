@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -16,6 +18,14 @@ def text_bytes(column: str = "text"):
     return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
 
 
+def worker_state(name: str, make: Callable):
+    """An object that a Python worker keeps from task to task, made on first use."""
+    kept = sys.modules.setdefault("_corpus_worker", types.ModuleType("_corpus_worker")).__dict__
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]
+
+
 def map_texts(docs: DataFrame, measure: Callable[[], Callable[[bytes], tuple]], schema: str,
               keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns plus the columns that a function computes from each whole text.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import embeddings, licences, mixing, packing, pseudonyms, quality, repeats, simhash, token_counts
+from . import embeddings, licences, maxent, mixing, packing, pseudonyms, quality, repeats, simhash, token_counts
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 LONG_DOCUMENT = 2048  # tokens
@@ -80,3 +80,8 @@ def licence_notices(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without the passages of earlier ones, as sizes and a checksum."""
     return repeats.remove_repeats(read_table(spark, base, "documents")).drop("kept")
+
+
+def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Log probabilities of all documents under the class model and under word frequencies."""
+    return maxent.score_documents(read_table(spark, base, "documents"))

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import os
-import sys
-import types
 import unicodedata
 from array import array
 
+from .batches import worker_state
+
 PROBE = ("ab", "c.", "Ünit", "7")
 REMEMBERED = 1_000_000  # distinct words kept by a Python worker
 
@@ -134,8 +134,4 @@ class Encoder:
 
 def worker_encoder(spec: tuple[str, bytes]) -> Encoder:
     """The encoder of this Python worker, which keeps its known words from task to task."""
-    kept = sys.modules.setdefault("_corpus_encoders", types.ModuleType("_corpus_encoders")).__dict__
-    version = version_digest(spec)
-    if version not in kept:
-        kept[version] = Encoder(spec)
-    return kept[version]
+    return worker_state(version_digest(spec), lambda: Encoder(spec))
