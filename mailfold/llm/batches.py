@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import fresh_dir
+
 WORD_BREAKS = b" \t\n\x0b\x0c\r"  # exactly the bytes that bytes.split() splits on
 
 
@@ -18,6 +20,19 @@ def text_bytes(column: str = "text"):
     return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written to the shared working folder and read back.
+
+    The driver's memory is then collected, upon which Spark deletes the shuffle
+    files of what has been written: a chain of steps needs the disk of one.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(path)
+
+
 def worker_state(name: str, make: Callable):
     """An object that a Python worker keeps from task to task, made on first use."""
     kept = sys.modules.setdefault("_corpus_worker", types.ModuleType("_corpus_worker")).__dict__

@@ -4,7 +4,7 @@ A byte goes if it lies in a string of fifty bytes that also starts in a document
 with a smaller id.  Sorting every suffix of a corpus to find such strings
 costs many times its size, so only a sample of suffixes is sorted and the rest
 is induced from it: each window of fifty bytes is represented by the position
-in it whose sixteen bytes hash lowest.  Equal windows choose the same position,
+in it whose next 24 bytes hash lowest.  Equal windows choose the same position,
 so all repeats meet at their samples.
 
 1. Neighbouring windows with the same sample form a region.  Regions are
@@ -28,20 +28,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..session import ensure_checkpoint_dir
-from .batches import text_bytes
+from .batches import stored, text_bytes
 
 LENGTH = 50  # bytes of a repeat
-GRAM = 16  # bytes that a sample is chosen by
+GRAM = 24  # bytes that a sample is chosen by
 BLOCK = 1 << 21  # windows handled at once
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the sixteen bytes from each position."""
+    """A 64-bit hash of the 24 bytes from each position."""
     word = data.astype(np.uint64)
     for step in (1, 2, 4):
         word = word[:-step] | word[step:] << np.uint64(8 * step)
-    mixed = (word[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (word[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
+    mixed = (word[:-16] * np.uint64(0x9E3779B97F4A7C15)) ^ (word[8:-8] * np.uint64(0xC2B2AE3D27D4EB4F))
+    mixed ^= mixed >> np.uint64(29)
+    mixed += word[16:] * np.uint64(0x165667B19E3779F9)
     mixed ^= mixed >> np.uint64(31)
     mixed *= np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(32))
@@ -54,10 +55,12 @@ def regions(text: bytes):
         data = np.frombuffer(text, np.uint8, min(BLOCK + LENGTH - 1, len(text) - at), at)
         hashes = _gram_hashes(data)
         least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
-        for step in (1, 2, 4, 8, 16):
+        reach, inside = 1, LENGTH - GRAM + 1
+        while reach < inside:
+            step = min(reach, inside - reach)
             least = np.minimum(least[:-step], least[step:])
-        rest = LENGTH - GRAM + 1 - 32
-        least = np.minimum(least[:-rest], least[rest:]) & np.uint64(0xFFFFFFFF)
+            reach += step
+        least &= np.uint64(0xFFFFFFFF)
         cuts = np.flatnonzero(least[1:] != least[:-1]) + 1
         start = np.concatenate([[0], cuts])
         firsts.append(start + at)
@@ -126,7 +129,6 @@ def _edge_windows(marked: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, version (of the text) and the spans (start, stop) to remove, for documents that have any."""
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.filter("doc_id is not null").select("doc_id", text_bytes().alias("text"))
     texts = texts.withColumn("version", F.xxhash64("text")).filter(F.length("text") >= LENGTH)
     same, group = Window.partitionBy("sample", "content").orderBy("doc_id"), Window.partitionBy("sample")
@@ -138,12 +140,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     flags = (seen.filter(repeated | mixed)
              .groupBy("doc_id").agg(F.collect_list(F.when(repeated, F.col("content"))).alias("repeated"),
                                     F.collect_list(F.when(~repeated, F.col("content"))).alias("mixed")))
-    found = _edge_windows(texts.join(flags, "doc_id")).checkpoint()
+    found = stored(_edge_windows(texts.join(stored(flags, "repeated-regions"), "doc_id")), "edge-windows")
     first = F.first("doc_id").over(Window.partitionBy("hash_a", "hash_b").orderBy("doc_id"))
     edges = found.filter("hash_a is not null").withColumn("_first", first).filter("_first < doc_id")
     spans = found.filter("hash_a is null").select("doc_id", "version", "start", "stop").unionByName(
         edges.select("doc_id", "version", "start", "stop"))
-    return spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return stored(spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeats")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
