@@ -20,16 +20,22 @@ def text_bytes(column: str = "text"):
     return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """The rows written to the shared working folder and read back.
 
-    The driver's memory is then collected, upon which Spark deletes the shuffle
-    files of what has been written: a chain of steps needs the disk of one.
+    Spark deletes the shuffle files of the write when it is done, so that a
+    chain of steps needs the disk of one.
     """
     spark = df.sparkSession
-    path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
+    path, before = fresh_dir(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 

@@ -93,11 +93,14 @@ class Model:
         hashed = [(last * 0x9E3779B1 >> 20) & mask, near * CLASSES + skip]
         return np.stack([h % (1 << BITS) + (k << BITS) for k, h in enumerate(hashed)], 1)
 
-    def log_shares(self, features: np.ndarray) -> np.ndarray:
+    def _scores(self, features: np.ndarray) -> np.ndarray:
         scores = self.weights[features[:, 0]]
         for k in range(1, KINDS):
             scores = scores + self.weights[features[:, k]]
-        scores -= scores.max(1, keepdims=True)
+        return scores - scores.max(1, keepdims=True)
+
+    def log_shares(self, features: np.ndarray) -> np.ndarray:
+        scores = self._scores(features)
         return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
     def learn(self, codes: np.ndarray) -> None:
@@ -106,7 +109,8 @@ class Model:
         features = self.features(codes, classes)
         for at in range(0, len(codes), STEP):
             rows, wanted = features[at:at + STEP], classes[at:at + STEP]
-            gradient = -np.exp(self.log_shares(rows))
+            gradient = np.exp(self._scores(rows))
+            gradient /= -gradient.sum(1, keepdims=True)
             gradient[np.arange(len(rows)), wanted] += 1
             for k in range(KINDS):
                 order = np.argsort(rows[:, k], kind="stable")
@@ -115,9 +119,8 @@ class Model:
                 self.energy[names] += (total * total).sum(1) / times
                 self.weights[names] += (RATE / np.sqrt(self.energy[names] * times))[:, None] * total
 
-    def score(self, codes: np.ndarray) -> np.ndarray:
+    def score(self, codes: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Log10 probability of each token's class."""
-        classes = self.classes(codes)
         features, out = self.features(codes, classes), np.empty(len(codes))
         for at in range(0, len(codes), STEP):
             part = slice(at, at + STEP)
@@ -211,7 +214,7 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) ->
     inside = np.zeros(CLASSES)
     for r in sums:
         inside[r.group if r.group < ENDINGS else model.classes(np.array([r.group]))[0]] = r.n + r.v
-    order = np.argsort(codes)
+    inside_log, order = np.log10(inside + 1), np.argsort(codes)
     codes, logs = codes[order], np.log10(counts[order] + 1.0)
     schema = ("row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, counts_log double, "
               "classes_log double, rare array<long>")
@@ -227,7 +230,8 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) ->
                 spot = np.minimum(np.searchsorted(codes, run), max(len(codes) - 1, 0))
                 found = codes[spot] == run if len(codes) else np.zeros(len(run), bool)
                 known = np.where(found, logs[spot], 0.0) if len(codes) else np.zeros(len(run))
-                shares = model.score(run) - np.log10(inside[model.classes(run)] + 1)
+                classes = model.classes(run)
+                shares = model.score(run, classes) - inside_log[classes]
                 starts = ends - [len(t) for t in texts]
                 for a, b, x, y, z in zip(starts, ends, np.add.reduceat(found, starts, dtype=np.int64),
                                          np.add.reduceat(known, starts), np.add.reduceat(shares, starts)):
