@@ -47,10 +47,13 @@ def domain_site(c) -> Column:
 
 
 def domain_url(c) -> Column:
-    """Link URL: ``https://`` added unless the text starts with ``http``, then ``https://www.`` shortened."""
+    """Link URL: ``https://`` added unless the text starts with ``http``, then a leading ``www.`` removed.
+
+    Schemes and ``www.`` are recognised in any case and otherwise left as written.
+    """
     s = strip(col(c))
-    s = F.when(s.startswith("http"), s).otherwise(F.concat(F.lit("https://"), s))
-    return F.replace(s, F.lit("https://www."), F.lit("https://"))
+    s = F.when(F.lower(s).startswith("http"), s).otherwise(F.concat(F.lit("https://"), s))
+    return F.regexp_replace(s, r"^(?i)(https?://)www\.", "$1")
 
 
 def without_scheme(c) -> Column:

@@ -180,6 +180,12 @@ def _close_open_text(text: str) -> str:
     return text + "".join(reversed(stack))
 
 
+def _compact(value) -> str:
+    """JSON text without spaces; half of a cut emoji escape becomes a question mark."""
+    text = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
 def repair_one(text):
     """(parse_status, annotation) for one model response; see ``repair_annotations``."""
     if text is None:
@@ -187,18 +193,16 @@ def repair_one(text):
     try:
         value = json.loads(text)
         if isinstance(value, dict):
-            return "ok", json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    except ValueError:
+            return "ok", _compact(value)
+    except (ValueError, RecursionError):
         pass
     fixed = _FENCE_CLOSE.sub("", _FENCE_OPEN.sub("", text.strip())).strip()
     fixed = _close_open_text(_TRAILING_COMMA.sub(r"\1", fixed))
     try:
         value = json.loads(fixed)
-    except ValueError:
+        return ("repaired", _compact(value)) if isinstance(value, dict) else ("failed", None)
+    except (ValueError, RecursionError):
         return "failed", None
-    if isinstance(value, dict):
-        return "repaired", json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    return "failed", None
 
 
 @pandas_udf(T.StructType([T.StructField("parse_status", T.StringType()),

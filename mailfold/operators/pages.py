@@ -19,7 +19,7 @@ FORM_BLOCK = r"(?is)<form\b([^>]*)>(.*?)(?:</form\s*>|$)"
 
 def _attr(tag: Column, name: str) -> Column:
     """Value of attribute ``name`` of a tag (quoted or bare), NULL when absent."""
-    value = F.regexp_extract(tag, rf"""(?i)\b{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", 0)
+    value = F.regexp_extract(tag, rf"""(?i)(?<=[\s"'/]){name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", 0)
     cleaned = F.regexp_replace(F.regexp_replace(value, rf"""(?i)^{name}\s*=\s*""", ""), r"""^["']|["']$""", "")
     return F.when(value != "", cleaned)
 

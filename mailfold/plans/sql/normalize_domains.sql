@@ -6,6 +6,6 @@ WITH t AS (
 )
 SELECT domain, regexp_replace(base, '/$', '') AS key, regexp_replace(base, '/+$', '') AS compare,
   CASE WHEN v = '' THEN '' ELSE 'https://' || regexp_replace(regexp_replace(base, '/+$', ''), '/.*$', '') END AS site,
-  CASE WHEN v = '' THEN '' ELSE replace(CASE WHEN starts_with(v, 'http') THEN v ELSE 'https://' || v END, 'https://www.', 'https://') END AS url,
+  CASE WHEN v = '' THEN '' ELSE regexp_replace(CASE WHEN starts_with(lower(v), 'http') THEN v ELSE 'https://' || v END, '^(https?://)www\.', '\1', 'i') END AS url,
   CASE WHEN regexp_replace(base, '/$', '') <> domain THEN 'CHANGED' ELSE 'NO_CHANGE' END AS key_status
 FROM k

@@ -70,14 +70,14 @@ def test_register_and_normalize_signups(spark):
     assert rows["Bolt"].signup_date == dt.datetime(2024, 6, 2)
     assert rows[""].rejection == "missing brand_name"
     assert rows["Dot"].signup_date == dt.datetime(2024, 7, 1)
-    domains = spark.createDataFrame([("HTTPS://www.Acme.com//",), ("",), ("acme.com",), ("www.b.com",)], "domain string")
+    domains = spark.createDataFrame([("HTTPS://www.Acme.com//",), ("",), ("acme.com",), ("www.b.com",),
+                                     ("http://www.c.com",)], "domain string")
     got = [(r.key, r.compare, r.site, r.url, r.key_status) for r in signups.normalize_domains(domains).collect()]
-    # The link URL checks for a lower-case "http" prefix, so an upper-case scheme gets a second one,
-    # and only "https://www." is shortened.
-    assert got == [("acme.com/", "acme.com", "https://acme.com", "https://HTTPS://www.Acme.com//", "CHANGED"),
+    assert got == [("acme.com/", "acme.com", "https://acme.com", "HTTPS://Acme.com//", "CHANGED"),
                    ("", "", "", "", "NO_CHANGE"), ("acme.com", "acme.com", "https://acme.com", "https://acme.com",
                                                     "NO_CHANGE"),
-                   ("b.com", "b.com", "https://b.com", "https://b.com", "CHANGED")]
+                   ("b.com", "b.com", "https://b.com", "https://b.com", "CHANGED"),
+                   ("c.com", "c.com", "https://c.com", "http://c.com", "CHANGED")]
 
 
 def test_compare_signups_prefers_smallest_sender(spark):
