@@ -14,7 +14,10 @@ so all repeats meet at their samples.
    whose sample also occurs in a different region: at the edges of passages.
 3. The repeats of each document are joined to its text and cut out.
 
-Runs are sorted on disk by Spark; no step holds more than one document.
+Each task first settles what its own documents settle, so that a passage that
+very many documents share reaches the sort a few times a task, not once a
+document.  Runs are sorted on disk by Spark; no step holds more than one
+document and one run of regions.
 """
 
 from __future__ import annotations
@@ -23,7 +26,6 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,6 +35,8 @@ from .batches import stored, text_bytes
 LENGTH = 50  # bytes of a repeat
 GRAM = 24  # bytes that a sample is chosen by
 BLOCK = 1 << 21  # windows handled at once
+RUN = 1 << 20  # regions or windows that a task compares among its own documents
+OPEN, REPEATED, MIXED = 0, 1, 2  # what is known of a region
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -48,12 +52,18 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def regions(text: bytes):
-    """(first window, last window, sample hash) arrays of the regions of a text."""
-    firsts, lasts, samples = [], [], []
+def _mixed(*parts: np.ndarray) -> np.ndarray:
+    out = np.zeros(len(parts[0]), np.uint64)
+    for part in parts:
+        out = (out ^ part) * np.uint64(0x9FB21C651E98DF25)
+        out ^= out >> np.uint64(32)
+    return out.view(np.int64)
+
+
+def _blocks(text: bytes):
+    """Start, hashes and regions (first window, last window, sample, content) of each block of a text."""
     for at in range(0, len(text) - LENGTH + 1, BLOCK):
-        data = np.frombuffer(text, np.uint8, min(BLOCK + LENGTH - 1, len(text) - at), at)
-        hashes = _gram_hashes(data)
+        hashes = _gram_hashes(np.frombuffer(text, np.uint8, min(BLOCK + LENGTH - 1, len(text) - at), at))
         least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
         reach, inside = 1, LENGTH - GRAM + 1
         while reach < inside:
@@ -62,18 +72,18 @@ def regions(text: bytes):
             reach += step
         least &= np.uint64(0xFFFFFFFF)
         cuts = np.flatnonzero(least[1:] != least[:-1]) + 1
-        start = np.concatenate([[0], cuts])
-        firsts.append(start + at)
-        lasts.append(np.concatenate([cuts - 1, [len(least) - 1]]) + at)
-        samples.append(hashes[least[start].astype(np.int64)].view(np.int64))
-    if not firsts:
-        return np.zeros((3, 0), np.int64)
-    return np.concatenate(firsts), np.concatenate(lasts), np.concatenate(samples)
+        first, last = np.concatenate([[0], cuts]), np.concatenate([cuts - 1, [len(least) - 1]])
+        # Four strings of 24 bytes cover any region, which has 50 to 76.
+        content = _mixed(hashes[first], hashes[first + GRAM], hashes[last + LENGTH - 2 * GRAM],
+                         hashes[last + LENGTH - GRAM], (last - first).astype(np.uint64))
+        yield at, hashes, first, last, hashes[least[first].astype(np.int64)].view(np.int64), content
 
 
-def _contents(text: bytes, firsts, lasts) -> np.ndarray:
-    digest = xxhash.xxh64_intdigest
-    return np.array([digest(text[a:b]) for a, b in zip(firsts.tolist(), (lasts + LENGTH).tolist())], np.uint64).view(np.int64)
+def _groups(sample: np.ndarray, content: np.ndarray, doc: np.ndarray):
+    """For rows in order: whether an earlier document has the same, and the starts of equal rows."""
+    new = np.concatenate([[True], (sample[1:] != sample[:-1]) | (content[1:] != content[:-1])])
+    starts = np.flatnonzero(new)
+    return doc[starts][np.cumsum(new) - 1] < doc, starts
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -87,42 +97,117 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
+def _settle_regions(doc, sample, content):
+    """Rows (doc_id, sample, content, state) of a run of regions, at most two open ones a sample.
+
+    Among three different regions with one sample, the middle one is known to
+    be mixed; the outer two go on, to tell other tasks of each other.
+    """
+    order = np.lexsort((doc, content, sample))
+    doc, sample, content = doc[order], sample[order], content[order]
+    again, starts = _groups(sample, content, doc)
+    same = np.concatenate([[False], sample[starts[1:]] == sample[starts[:-1]], [False]])
+    state = np.where(again, REPEATED, OPEN)
+    state[starts[same[1:] & same[:-1]]] = MIXED
+    wanted = again.copy()
+    wanted[starts] = True
+    # Settled rows need not meet any other and are spread evenly.
+    sample = np.where(state == OPEN, sample, content ^ doc * 0x9E3779B97F4A7)
+    return [pa.array(c[wanted]) for c in (doc, sample, content, state.astype(np.int8))]
+
+
 def _region_rows(docs: DataFrame) -> DataFrame:
     def run(stream):
+        held, size = [], 0
+
+        def settled():
+            return pa.RecordBatch.from_arrays(_settle_regions(*(np.concatenate(c) for c in zip(*held))),
+                                              names=["doc_id", "sample", "content", "state"])
+
+        for batch in stream:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                for *_, sample, content in _blocks(text.as_py()):
+                    held.append((np.full(len(sample), doc_id, np.int64), sample, content))
+                    size += len(sample)
+                if size >= RUN:
+                    yield settled()
+                    held, size = [], 0
+        if held:
+            yield settled()
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, sample long, content long, state byte")
+
+
+def _settle_sorted(regions: DataFrame) -> DataFrame:
+    """doc_id, content and state of repeated and mixed regions, from partitions sorted by sample, content and document."""
+    def run(stream):
+        held = np.zeros((3, 0), np.int64)  # the first row of the last region seen
         for batch in stream:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                text = text.as_py()
-                firsts, lasts, samples = regions(text)
-                content = _contents(text, firsts, lasts)
-                content, pick = np.unique(content, return_index=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(pick), doc_id.as_py(), np.int64)), pa.array(samples[pick]), pa.array(content)],
-                    names=["doc_id", "sample", "content"])
+            rows, state = np.stack([c.to_numpy() for c in batch.columns[:3]]), batch.column(3).to_numpy()
+            known, rows = rows[:, state != OPEN], np.concatenate([held, rows[:, state == OPEN]], axis=1)
+            doc, sample, content = rows
+            again, mixed = np.zeros(0, bool), np.zeros(0, np.int64)
+            if len(doc):
+                again, starts = _groups(sample, content, doc)
+                same = np.concatenate([[False], sample[starts[1:]] == sample[starts[:-1]], [False]])
+                mixed, held = starts[same[1:] | same[:-1]], rows[:, starts[-1:]]
+            states = [state[state != OPEN], np.full(again.sum(), REPEATED, np.int8), np.full(len(mixed), MIXED, np.int8)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([known[k], rows[k][again], rows[k][mixed]])) for k in (0, 2)]
+                + [pa.array(np.concatenate(states))], names=["doc_id", "content", "state"])
+
+    return regions.mapInArrow(run, "doc_id long, content long, state byte")
+
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, sample long, content long")
+def _joined(row, start, stop):
+    """Places where runs of spans begin and end, for spans in order of row and start."""
+    cut = np.flatnonzero((row[1:] != row[:-1]) | (start[1:] > stop[:-1])) + 1
+    return (np.concatenate([[0], cut]), np.concatenate([cut - 1, [len(row) - 1]])) if len(row) else (cut, cut)
 
 
 def _edge_windows(marked: DataFrame) -> DataFrame:
-    """Spans of regions known as repeats (no hash), and the windows still to be compared."""
-    schema = "doc_id long, version long, start long, stop long, hash_a long, hash_b long"
+    """Spans known as repeats (no window), and the windows still to be compared."""
+    schema = "doc_id long, version long, start long, size long, sample long, window long"
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def table(doc, version, start, stop, sample=None, window=None):
+        if window is None:  # nothing to meet: spread evenly
+            sample, window = version + start * 0x9E3779B97F4A7, pa.nulls(len(doc), pa.int64())
+        return pa.RecordBatch.from_arrays([*map(pa.array, (doc, version, start, stop - start, sample)), pa.array(window)], names=names)
+
+    def settled(held):
+        doc, version, start, sample, window = (np.concatenate(c) for c in zip(*held))
+        row = np.repeat(np.arange(len(held)), [len(h[0]) for h in held])
+        order = np.lexsort((doc, window, sample))
+        again = np.zeros(len(doc), bool)
+        again[order] = _groups(sample[order], window[order], doc[order])[0]
+        yield table(*(c[~again] for c in (doc, version, start, start + LENGTH, sample, window)))
+        doc, version, start, row = (c[again] for c in (doc, version, start, row))
+        a, b = _joined(row, start, start + LENGTH)
+        yield table(doc[a], version[a], start[a], start[b] + LENGTH)
 
     def run(stream):
+        held, size = [], 0
         for batch in stream:
-            for doc_id, version, text, repeated, mixed in zip(*(c.to_pylist() for c in batch.columns)):
-                firsts, lasts, _ = regions(text)
-                content = _contents(text, firsts, lasts)
-                whole = np.isin(content, np.array(repeated, np.int64))
-                spans = merge_spans(list(zip(firsts[whole].tolist(), (lasts[whole] + LENGTH).tolist())))
-                part = np.isin(content, np.array(mixed, np.int64))
-                starts = [i for a, b in zip(firsts[part].tolist(), lasts[part].tolist()) for i in range(a, b + 1)]
-                hashes = np.frombuffer(b"".join(xxhash.xxh3_128_digest(text[i:i + LENGTH]) for i in starts), np.int64).reshape(-1, 2)
-                n, m = len(spans), len(starts)
-                fill = lambda value: pa.array(np.full(n + m, value, np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [fill(doc_id), fill(version), pa.array([a for a, _ in spans] + starts, pa.int64()),
-                     pa.array([b for _, b in spans] + [i + LENGTH for i in starts], pa.int64()),
-                     *(pa.array([None] * n + hashes[:, k].tolist(), pa.int64()) for k in (0, 1))],
-                    names=[c.split()[0] for c in schema.split(", ")])
+            for doc_id, version, text, repeated, mixed in zip(*(batch.column(k) for k in range(5))):
+                repeated, mixed = (np.array(c.values, np.int64) for c in (repeated, mixed))
+                for at, hashes, first, last, sample, content in _blocks(text.as_py()):
+                    whole = np.isin(content, repeated)
+                    part = np.isin(content, mixed) & ~whole
+                    start, stop = first[whole] + at, last[whole] + at + LENGTH
+                    a, b = _joined(np.zeros(len(start)), start, stop)
+                    fill = lambda value, n: np.full(n, value.as_py(), np.int64)
+                    yield table(fill(doc_id, len(a)), fill(version, len(a)), start[a], stop[b])
+                    sizes = (last - first + 1)[part]
+                    i = np.arange(sizes.sum()) + np.repeat(first[part] - np.cumsum(sizes) + sizes, sizes)
+                    window = _mixed(hashes[i], hashes[i + GRAM], hashes[i + LENGTH - GRAM])
+                    held.append((fill(doc_id, len(i)), fill(version, len(i)), i + at, np.repeat(sample[part], sizes), window))
+                    size += len(i)
+                if size >= RUN:
+                    yield from settled(held)
+                    held, size = [], 0
+        if held:
+            yield from settled(held)
 
     return marked.select("doc_id", "version", "text", "repeated", "mixed").mapInArrow(run, schema)
 
@@ -131,20 +216,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, version (of the text) and the spans (start, stop) to remove, for documents that have any."""
     texts = docs.filter("doc_id is not null").select("doc_id", text_bytes().alias("text"))
     texts = texts.withColumn("version", F.xxhash64("text")).filter(F.length("text") >= LENGTH)
-    same, group = Window.partitionBy("sample", "content").orderBy("doc_id"), Window.partitionBy("sample")
-    seen = (_region_rows(texts).repartition("sample")
-            .withColumn("first_doc", F.first("doc_id").over(same))
-            .withColumn("several", F.min("content").over(group) != F.max("content").over(group)))
-    repeated = F.col("first_doc") < F.col("doc_id")
-    mixed = ~repeated & F.col("several")
-    flags = (seen.filter(repeated | mixed)
-             .groupBy("doc_id").agg(F.collect_list(F.when(repeated, F.col("content"))).alias("repeated"),
-                                    F.collect_list(F.when(~repeated, F.col("content"))).alias("mixed")))
-    found = stored(_edge_windows(texts.join(stored(flags, "repeated-regions"), "doc_id")), "edge-windows")
-    first = F.first("doc_id").over(Window.partitionBy("hash_a", "hash_b").orderBy("doc_id"))
-    edges = found.filter("hash_a is not null").withColumn("_first", first).filter("_first < doc_id")
-    spans = found.filter("hash_a is null").select("doc_id", "version", "start", "stop").unionByName(
-        edges.select("doc_id", "version", "start", "stop"))
+    regions = _region_rows(texts).repartition("sample").sortWithinPartitions("sample", "content", "doc_id")
+    flags = (_settle_sorted(regions).groupBy("doc_id")
+             .agg(*(F.collect_list(F.when(F.col("state") == state, F.col("content"))).alias(name)
+                    for state, name in ((REPEATED, "repeated"), (MIXED, "mixed")))))
+    first = F.first("doc_id").over(Window.partitionBy("sample", "window").orderBy("doc_id"))
+    spans = (_edge_windows(texts.join(stored(flags, "repeated-regions"), "doc_id")).withColumn("_first", first)
+             .filter("window is null or _first < doc_id")
+             .select("doc_id", "version", "start", (F.col("start") + F.col("size")).alias("stop")))
     return stored(spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeats")
 
 

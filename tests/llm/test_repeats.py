@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
 from mailfold.llm import repeats
 
 from .corpora import empty_documents, invented_text, odd_documents
@@ -33,7 +35,9 @@ def check(docs):
     assert sorted(tuple(r) for r in got.drop("kept").collect()) == brute_force(rows)
 
 
-def test_passages_edges_and_runs(spark):
+@pytest.mark.parametrize("run", [repeats.RUN, 40])
+def test_passages_edges_and_runs(spark, monkeypatch, run):
+    monkeypatch.setattr(repeats, "RUN", run)  # short runs leave more to the sort
     rng = random.Random(4)
     shared = [invented_text(rng, 60) for _ in range(6)]
     texts = []
@@ -53,5 +57,5 @@ def test_passages_edges_and_runs(spark):
 def test_regions_cover_all_windows_across_blocks(monkeypatch):
     text = invented_text(random.Random(1), 400).encode()
     monkeypatch.setattr(repeats, "BLOCK", 101)
-    firsts, lasts, _ = repeats.regions(text)
-    assert [i for a, b in zip(firsts, lasts) for i in range(a, b + 1)] == list(range(len(text) - 49))
+    spans = [(at + a, at + b) for at, _, first, last, *_ in repeats._blocks(text) for a, b in zip(first, last)]
+    assert [i for a, b in spans for i in range(a, b + 1)] == list(range(len(text) - 49))
