@@ -10,7 +10,8 @@ the word's own weight only, so that its best fit is known from counts.
 
 Classes are the most frequent words, one each, and groups of word endings.
 Words are told apart by 56-bit hashes; the low byte of a word's code holds
-its ending group.
+its ending group.  Texts are turned into codes once, and every pass after that
+reads the codes.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from .batches import text_bytes, worker_state
+from .batches import stored, text_bytes, worker_state
 
 ENDINGS = 16  # groups of words by their last letters, apart for words that close a sentence
 TOP = 15  # most frequent words with a class of their own
@@ -38,6 +39,7 @@ REMEMBERED = 1_000_000
 ROUNDS = 2
 STEP = 1024  # tokens of a gradient step
 RATE = 1.0
+ONES = np.ones(CLASSES, np.float32)  # sums over classes, as a product
 
 
 def word_code(word: bytes) -> int:
@@ -91,17 +93,20 @@ class Model:
         near, skip = (back(classes, k, CLASSES - 1) for k in (2, 3))
         mask = (1 << BITS) - 1
         hashed = [(last * 0x9E3779B1 >> 20) & mask, near * CLASSES + skip]
-        return np.stack([h % (1 << BITS) + (k << BITS) for k, h in enumerate(hashed)], 1)
+        return np.stack([h % (1 << BITS) + (k << BITS) for k, h in enumerate(hashed)], 1).astype(np.uint16)
 
     def _scores(self, features: np.ndarray) -> np.ndarray:
         scores = self.weights[features[:, 0]]
         for k in range(1, KINDS):
             scores = scores + self.weights[features[:, k]]
-        return scores - scores.max(1, keepdims=True)
+        top = scores.max() if scores.size else 0
+        if top - scores.min(initial=0) > 60:  # too far apart for one common shift
+            top = scores.max(1, keepdims=True)
+        return scores - top
 
     def log_shares(self, features: np.ndarray) -> np.ndarray:
         scores = self._scores(features)
-        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+        return scores - np.log(np.exp(scores) @ ONES)[:, None]
 
     def learn(self, codes: np.ndarray) -> None:
         """Gradient steps over a run of texts, scaled down for features that moved before."""
@@ -110,13 +115,15 @@ class Model:
         for at in range(0, len(codes), STEP):
             rows, wanted = features[at:at + STEP], classes[at:at + STEP]
             gradient = np.exp(self._scores(rows))
-            gradient /= -gradient.sum(1, keepdims=True)
+            gradient *= (-1 / (gradient @ ONES))[:, None]
             gradient[np.arange(len(rows)), wanted] += 1
             for k in range(KINDS):
                 order = np.argsort(rows[:, k], kind="stable")
-                names, starts, times = np.unique(rows[order, k], return_index=True, return_counts=True)
+                names = rows[order, k]
+                starts = np.concatenate([[0], np.flatnonzero(names[1:] != names[:-1]) + 1])
+                names, times = names[starts], np.diff(starts, append=len(names)).astype(np.float32)
                 total = np.add.reduceat(gradient[order], starts)
-                self.energy[names] += (total * total).sum(1) / times
+                self.energy[names] += (total * total) @ ONES / times
                 self.weights[names] += (RATE / np.sqrt(self.energy[names] * times))[:, None] * total
 
     def score(self, codes: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -128,12 +135,24 @@ class Model:
         return out / np.log(10)
 
 
-def _runs(stream, coder, column: int, tokens: int = 1 << 18):
+def encode(texts: DataFrame) -> DataFrame:
+    """doc_id, held_out and the codes of each text's words, as bytes."""
+    def run(stream):
+        coder = worker_state("word codes", Coder)
+        for batch in stream:
+            codes = [np.array(coder(text.as_py()), np.int64).tobytes() for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(codes, pa.binary())],
+                                             names=["doc_id", "held_out", "codes"])
+
+    return texts.select("doc_id", "held_out", "text").mapInArrow(run, "doc_id long, held_out boolean, codes binary")
+
+
+def _runs(stream, column: int, tokens: int = 1 << 18):
     """Codes of many texts at a time."""
     held, size = [], 0
     for batch in stream:
-        for text in batch.column(column):
-            held.append(np.array(coder(text.as_py()), np.int64))
+        for codes in batch.column(column):
+            held.append(np.frombuffer(codes.as_buffer(), np.int64))
             size += len(held[-1])
             if size >= tokens:
                 yield held
@@ -142,26 +161,25 @@ def _runs(stream, coder, column: int, tokens: int = 1 << 18):
         yield held
 
 
-def count_words(texts: DataFrame) -> DataFrame:
+def count_words(coded: DataFrame) -> DataFrame:
     """code and count of every distinct word, the end of the text included."""
     def run(stream):
-        coder = worker_state("word codes", Coder)
-        for codes in _runs(stream, coder, 0, 1 << 22):
+        for codes in _runs(stream, 0, 1 << 22):
             names, times = np.unique(np.concatenate(codes), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(times)], names=["code", "n"])
 
-    return texts.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("count"))
+    return coded.select("codes").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("count"))
 
 
-def train(texts: DataFrame, top: np.ndarray, rounds: int = ROUNDS) -> Model:
+def train(coded: DataFrame, top: np.ndarray, rounds: int = ROUNDS) -> Model:
     """The class model; the weights of all tasks are averaged on the executors, by how much each task read."""
     weights = None
     for number in range(rounds):
-        part = texts.filter(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(rounds)) == number).select("text")
+        part = coded.filter(F.pmod(F.xxhash64("doc_id", F.length("codes")), F.lit(rounds)) == number).select("codes")
 
         def learn(stream, start=weights):
             model, tokens = Model(top, None if start is None else start.copy()), 0
-            for codes in _runs(stream, worker_state("word codes", Coder), 0):
+            for codes in _runs(stream, 0):
                 run = np.concatenate(codes)
                 model.learn(run)
                 tokens += len(run)
@@ -200,7 +218,8 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) ->
     ensure_checkpoint_dir(docs.sparkSession)
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
     texts = docs.select("doc_id", F.coalesce(fold == held_out_fold, F.lit(False)).alias("held_out"), text_bytes().alias("text"))
-    learned = texts.filter(~F.col("held_out"))
+    coded = stored(encode(texts), "word-codes")
+    learned = coded.filter(~F.col("held_out"))
     words = count_words(learned).checkpoint()
     frequent = words.orderBy(F.desc("count"), "code").limit(FREQUENT).toPandas()
     codes, counts = frequent["code"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64)
@@ -221,11 +240,11 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) ->
     names = [c.strip().split()[0] for c in schema.split(",")]
 
     def run(stream):
-        coder, number = worker_state("word codes", Coder), TaskContext.get().partitionId() << 33
+        number = TaskContext.get().partitionId() << 33
         for batch in stream:
             ids, held = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             rows, at = [], 0
-            for texts in _runs([batch], coder, 2):
+            for texts in _runs([batch], 2):
                 run, ends = np.concatenate(texts), np.cumsum([len(t) for t in texts])
                 spot = np.minimum(np.searchsorted(codes, run), max(len(codes) - 1, 0))
                 found = codes[spot] == run if len(codes) else np.zeros(len(run), bool)
@@ -241,7 +260,7 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) ->
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-    scored = texts.mapInArrow(run, schema).checkpoint()
+    scored = coded.mapInArrow(run, schema).checkpoint()
     rare = (scored.select("row", F.explode("rare").alias("code")).groupBy("row", "code").agg(F.count(F.lit(1)).alias("times"))
             .join(words, "code").groupBy("row")
             .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("rare_log")))
