@@ -52,13 +52,24 @@ def write_snapshot(df: DataFrame, target: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    fs, pointer = filesystem(spark, f"{target}/{POINTER}")
-    out = fs.create(pointer, True)
+    _point_to(spark, target, name)
+    return path
+
+
+def _point_to(spark: SparkSession, target: str, name: str) -> None:
+    """Make ``name`` the current snapshot: a new pointer file takes the old one's place in one rename."""
+    fs, fresh = filesystem(spark, f"{target}/{POINTER}-{uuid.uuid4().hex}")
+    out = fs.create(fresh, False)
     try:
         out.write(name.encode("utf-8"))
     finally:
         out.close()
-    return path
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    option = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(fresh), fs.makeQualified(hadoop.Path(f"{target}/{POINTER}")), options)
 
 
 def append_rows(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
@@ -69,6 +80,16 @@ def append_rows(df: DataFrame, target: str, partition_by: list[str] | None = Non
     writer.parquet(target)
 
 
+def read_appended(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The named columns of an append-only table; no rows if nothing was ever written there.
+
+    Only a missing folder counts as empty: any other failure to read is raised.
+    """
+    fs, folder = filesystem(spark, target)
+    nothing = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(target).select(*nothing.columns) if fs.exists(folder) else nothing
+
+
 def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict, batch_size: int = 1000) -> None:
     """Copy rows to a relational database table in batches (the caller's database applies upserts)."""
     (df.write.mode("append").option("batchsize", batch_size)

@@ -17,27 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest
-from ..sources import messages
+from ..sources import messages, sinks
 
 RAW_SCHEMA = "mailbox_email string, folder string, seq long, content binary"
-
-
-def _existing_target_ids(spark: SparkSession, target: str, before_batch: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(target)
-    except Exception:  # no batch written yet
-        return None
-    return stored.filter(F.col("batch_id") < before_batch).select("email_id")
+APPENDED_SCHEMA = ("email_id string, processed_at timestamp, mailbox_email string, sender_email string, "
+                   "sender_domain string, subject string, date_received timestamp, text_content string, "
+                   "html_content string, has_unsubscribe boolean, processing_status string, batch_id long")
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, emails: DataFrame, target: str,
                  own_terms: Sequence[str] = ()) -> None:
     """Write the new marketing emails of one micro-batch to ``target/batch_id=<batch_id>``."""
     spark = batch.sparkSession
-    known = emails.select("email_id")
-    earlier = _existing_target_ids(spark, target, batch_id)
-    if earlier is not None:
-        known = known.unionByName(earlier)
+    earlier = sinks.read_appended(spark, target, "email_id string, batch_id long").filter(F.col("batch_id") < batch_id)
+    known = emails.select("email_id").unionByName(earlier.select("email_id"))
     candidates = ingest.marketing_candidates(messages.parse_messages(batch), own_terms)
     rows = ingest.shape_email_rows(ingest.new_email_rows(candidates, known), F.current_timestamp())
     (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -58,5 +51,5 @@ def start_ingest_stream(spark: SparkSession, source: str, emails: DataFrame, tar
 
 
 def appended_rows(spark: SparkSession, target: str) -> DataFrame:
-    """Every row the stream has appended."""
-    return spark.read.parquet(target)
+    """Every row the stream has appended; none if it found no new mail."""
+    return sinks.read_appended(spark, target, APPENDED_SCHEMA)

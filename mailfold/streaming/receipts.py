@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import signups
+from ..sources import sinks
 
 INCREMENT_SCHEMA = ("signup_id string, brand_name string, brand_domain string, signup_status string, "
                     "_matches long, _first timestamp, _last timestamp")
@@ -50,10 +51,7 @@ def start_receipts_stream(spark: SparkSession, emails_source: str, emails_schema
 def current_receipts(spark: SparkSession, signup_rows: DataFrame, target: str) -> DataFrame:
     """Starting signups with every stored increment applied, one row per signup id."""
     start = starting_signups(signup_rows)
-    try:
-        increments = spark.read.parquet(f"{target}/increments")
-    except Exception:  # nothing streamed yet
-        increments = spark.createDataFrame([], INCREMENT_SCHEMA)
+    increments = sinks.read_appended(spark, f"{target}/increments", INCREMENT_SCHEMA)
     summed = (increments.groupBy("signup_id", "brand_name", "brand_domain", "signup_status")
               .agg(F.sum("_matches").alias("_matches"), F.min("_first").alias("_first"),
                    F.max("_last").alias("_last")))
