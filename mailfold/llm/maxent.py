@@ -2,8 +2,8 @@
 
 The probability of a word is that of its class given the words before it,
 times that of the word in its class.  The first factor is a softmax over few
-classes with hashed features: the previous word, and the pair of the
-class before it and the one two words further back (a skip).  It is trained by
+classes with hashed features: the previous word, the word before it (a
+skip), and the pair of the classes one and three words back.  It is trained by
 gradient steps inside the tasks, whose weights are averaged between rounds; each
 round takes another part of the training documents.  The second factor has
 the word's own weight only, so that its best fit is known from counts.
@@ -33,7 +33,7 @@ TOP = 15  # most frequent words with a class of their own
 CLASSES = ENDINGS + TOP + 1  # and the end of the text
 END = (zlib.crc32(b"end of text") << 8) | 255
 BITS = 12  # hashed features of each kind: 4096
-KINDS = 2
+KINDS = 3
 FREQUENT = 100_000  # words whose counts all tasks hold; the counts of rarer words are joined
 REMEMBERED = 1_000_000
 ROUNDS = 2
@@ -89,10 +89,10 @@ class Model:
                 after = ends + k
                 out[after[after < len(out)]] = first
             return out
-        last = back(codes, 1, END)
-        near, skip = (back(classes, k, CLASSES - 1) for k in (2, 3))
+        one, two = (back(codes, k, END) for k in (1, 2))
+        near, wide = (back(classes, k, CLASSES - 1) for k in (1, 3))
         mask = (1 << BITS) - 1
-        hashed = [(last * 0x9E3779B1 >> 20) & mask, near * CLASSES + skip]
+        hashed = [(one * 0x9E3779B1 >> 20) & mask, (two * 0x85EBCA77 >> 20) & mask, near * CLASSES + wide]
         return np.stack([h % (1 << BITS) + (k << BITS) for k, h in enumerate(hashed)], 1).astype(np.uint16)
 
     def _scores(self, features: np.ndarray) -> np.ndarray:

@@ -54,3 +54,20 @@ def test_class_shares_sum_to_one():
     model.learn(codes)
     shares = np.exp(model.log_shares(model.features(codes, model.classes(codes))))
     assert np.allclose(shares.sum(1), 1, atol=1e-5)
+
+
+def test_word_two_back_foretells_the_next():
+    rng = random.Random(3)
+
+    def codes(n):
+        words = []
+        for _ in range(n):
+            opening = rng.randrange(60)  # all openings end alike, so that only the word itself tells what closes
+            words += [f"o{opening}ab", f"m{rng.randrange(60)}ab", f"c{rng.randrange(60)}" + ("ing", "eau")[opening % 2]]
+        return np.array(maxent.Coder()(" ".join(words).encode()))
+
+    model = maxent.Model(np.array([], np.int64))
+    model.learn(codes(20_000))
+    unseen = codes(2_000)
+    closings = model.score(unseen, model.classes(unseen))[2:-1:3]
+    assert closings.mean() > math.log10(0.8)
