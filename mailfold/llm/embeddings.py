@@ -4,8 +4,10 @@ Filters are random directions; a vector passes those whose cosine with it
 exceeds a threshold, and similar vectors pass many of the same ones.  The
 directions form a product code: each joins one short random vector per half
 of the dimensions, so that all exceeding directions of a vector are listed
-from two short score lists without trying every combination.  Vectors
-that share a filter are compared exactly.
+from two short score lists without trying every combination.  A random
+rotation comes first, so that both halves hold about the same weight of any
+vector, sparse and padded ones too.  Vectors that share a filter are compared
+exactly.
 """
 
 from __future__ import annotations
@@ -50,6 +52,8 @@ class CapFilters:
         self.right = self._directions(rng, size, self.dim - self.split) if self.dim >= 8 else np.zeros((1, 0))
         self.left *= (self.split / self.dim) ** 0.5
         self.right *= ((self.dim - self.split) / self.dim) ** 0.5
+        turned, signs = np.linalg.qr(np.random.default_rng([SEED, dim, 1]).standard_normal((self.dim, self.dim)))
+        self.rotation = turned * np.sign(np.diag(signs))
 
     @staticmethod
     def _directions(rng, size, dim):
@@ -60,6 +64,7 @@ class CapFilters:
         """The numbers of all filters that each unit vector passes, in ascending order."""
         if vectors.shape[1] < self.dim:
             vectors = np.pad(vectors, ((0, 0), (0, self.dim - vectors.shape[1])))
+        vectors = vectors @ self.rotation
         lefts, rights = vectors[:, :self.split] @ self.left.T, vectors[:, self.split:] @ self.right.T
         out = []
         for a, b in zip(lefts, rights):
@@ -205,9 +210,10 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataF
     different dimensions.  Rows that repeat a vec_id with the same vector are
     one vector.  Only ``vec_id`` and ``embedding`` are read.
 
-    Links are never false.  Vectors of exactly the least similarity share
-    twenty filters on average, so that a link is missed about as rarely as
-    chance misses all twenty; more similar vectors share more.
+    Links are never false, but some are missed: vectors of exactly the least
+    similarity share up to twenty filters on average, and three or four in a
+    hundred such pairs share none (64 dimensions, 20,000 vectors); more
+    similar vectors share more.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     vector = F.col("embedding").cast("array<double>")

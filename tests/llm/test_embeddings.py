@@ -46,6 +46,20 @@ def test_links_and_components(spark):
     assert sum(got[i][1] == expected[i][1] for i in got) >= 0.99 * len(got)
 
 
+def test_sparse_and_lopsided_vectors_share_filters():
+    rng = np.random.default_rng(7)
+    filters = embeddings.CapFilters(64, 20_000, 0.9)
+    for used in (slice(0, 32), slice(32, 64), slice(0, 64, 16), slice(5, 8)):
+        one = np.zeros((1000, 64))
+        one[:, used] = rng.standard_normal(one[:, used].shape)
+        one = embeddings.units(one)
+        side = rng.standard_normal(one.shape) * (one != 0)
+        side = embeddings.units(side - (side * one).sum(1, keepdims=True) * one)
+        other = 0.9 * one + 0.19 ** 0.5 * side
+        shared = [len(np.intersect1d(a, b)) for a, b in zip(filters.passed(one), filters.passed(other))]
+        assert np.mean(np.array(shared) == 0) < 0.06  # evenly filled vectors of this similarity: 0.03
+
+
 def test_blocks_of_a_large_filter_count_each_pair_once():
     rng = np.random.default_rng(2)
     vectors = embeddings.units(1 + 0.1 * rng.standard_normal((30, 16)))
