@@ -77,7 +77,8 @@ def scan_licences(docs: DataFrame, threshold: float = THRESHOLD, templates: dict
     """doc_id, licence, similarity, n_places and notice: the licences that each document names.
 
     One row per document and licence, with the best similarity and the
-    text where it was found.  Documents without a licence have no row; NULL
+    text where it was found.  A notice counts for the licence of its most
+    similar template only.  Documents without a licence have no row; NULL
     and empty texts have none.  Repeated rows count as one document; rows
     without doc_id are reported together under NULL.  Only ``doc_id`` and
     ``text`` are read.
@@ -104,7 +105,9 @@ def scan_licences(docs: DataFrame, threshold: float = THRESHOLD, templates: dict
     known = docs.sparkSession.createDataFrame(sizes, "_n int, licence string, _t array<string>")
     pairs = counted.withColumn("_n", F.size("_g")).join(F.broadcast(known), "_n")
     dice = 2 * F.size(F.array_intersect("_g", "_t")) / (F.size("_g") + F.size("_t"))
+    best = F.max(F.struct("similarity", "licence")).alias("_best")
     return (pairs.select("doc_id", "notice", "licence", dice.alias("similarity")).filter(F.col("similarity") >= threshold)
+            .groupBy("doc_id", "notice").agg(best).select("doc_id", "notice", "_best.*")
             .groupBy("doc_id", "licence")
             .agg(F.max("similarity").alias("similarity"), F.count_distinct("notice").alias("n_places"),
                  F.max_by("notice", F.struct("similarity", "notice")).alias("notice")))

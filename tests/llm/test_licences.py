@@ -16,13 +16,17 @@ def brute_force(text):
     for place in {*(text or "").split("\n"), text or ""}:
         words = re.findall(r"[^\W_]+", place.lower())
         grams = set(zip(words, words[1:]))
+        found = []
         for licence, notices in licences.TEMPLATES.items():
             for notice in notices:
                 words = licences.template_words(notice)
                 other = set(zip(words, words[1:]))
                 dice = 2 * len(grams & other) / (len(grams) + len(other))
                 if dice >= licences.THRESHOLD:
-                    best[licence] = max(dice, best.get(licence, 0))
+                    found.append((dice, licence))
+        if found:
+            dice, licence = max(found)
+            best[licence] = max(dice, best.get(licence, 0))
     return best
 
 
@@ -36,3 +40,11 @@ def test_notices_and_near_notices(spark):
     assert got == {k: pytest.approx(v) for k, v in expected.items()}
     assert len(got) > 60
     assert licences.scan_licences(empty_documents(spark)).count() == 0
+
+
+def test_a_notice_names_one_licence(spark):
+    texts = [f"This work is licensed under the GNU {name} License, version {n}."
+             for name, n in (("General Public", 3), ("General Public", 2), ("Lesser General Public", 3))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.doc_id, r.licence) for r in licences.scan_licences(docs).orderBy("doc_id", "licence").collect()]
+    assert got == [(0, "GPL-3.0"), (1, "GPL-2.0"), (2, "LGPL-3.0")]
