@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import embeddings, licences, maxent, mixing, packing, pseudonyms, quality, repeats, simhash, token_counts
+from . import (alignment, embeddings, lexical, licences, maxent, mixing, packing, pseudonyms, quality, repeats, simhash,
+               token_counts)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 LONG_DOCUMENT = 2048  # tokens
 PSEUDONYM_KEY = "CORPUS_PSEUDONYM_KEY"  # environment variable that holds the secret key
 
@@ -85,3 +87,14 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
     """Log probabilities of all documents under the class model and under word frequencies."""
     return maxent.score_documents(read_table(spark, base, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents closest in wording to each benchmark item, to find test data in the corpus."""
+    return lexical.search(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the byte-level and the word-piece vocabulary cut all documents, for moving a model between them."""
+    return alignment.align_tokens(read_table(spark, base, "documents"), tokenizer_path(BYTE_TOKENIZER),
+                                  tokenizer_path(PIECE_TOKENIZER))
