@@ -30,7 +30,7 @@ import json
 import os
 import re
 from heapq import merge
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -142,8 +142,7 @@ class Aligner:
         """The documents of a block with their own figures, and its runs."""
         both = [self.tokens(t) for t in texts]
         counts = np.array([(len(a), len(b)) for a, b in both], np.int64).reshape(-1, 2)
-        a = np.fromiter((i for x, _ in both for i in x), np.int64, counts[:, 0].sum())
-        b = np.fromiter((i for _, x in both for i in x), np.int64, counts[:, 1].sum())
+        a, b = (np.fromiter(chain.from_iterable(map(itemgetter(side), both)), np.int64, counts[:, side].sum()) for side in (0, 1))
         del both
         a_end, b_end = self.a.lengths[a].cumsum(), self.b.lengths[b].cumsum()
         a_last, b_last = np.isin(a_end, b_end, assume_unique=True), np.isin(b_end, a_end, assume_unique=True)
@@ -158,7 +157,7 @@ class Aligner:
         printed = list(map(self.numbers.__getitem__, codes.tolist()))
 
         # Every stretch between neighbouring token ends lies in one token of each side: a link.
-        ends = np.union1d(a_end, b_end)
+        ends = np.sort(np.concatenate([a_end, b_end[~b_last]]), kind="stable")
         pairs = a[np.searchsorted(a_end, ends)] << PAIR | b[np.searchsorted(b_end, ends)]
         a_upto, b_upto = counts[:, 0].cumsum(), counts[:, 1].cumsum()
         bounds = np.append(0, a_end)[a_upto]  # where each document ends
