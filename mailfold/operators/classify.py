@@ -146,15 +146,15 @@ def categorize_emails(emails: DataFrame) -> DataFrame:
     """Marketing, cold email or warm-up, comparing marketing and outreach evidence.
 
     ``m`` is the marketing score without the noreply bonus, counting tags in
-    the HTML only; ``c`` counts outreach terms in the subject and text plus
-    one for a personal greeting.
+    the HTML only; ``c`` counts outreach terms in the text and HTML plus one
+    for a personal greeting.  The subject doesn't count.
     """
     m = marketing_score(F.col("text_content"), F.col("html_content"), F.col("sender_email"),
                         noreply_bonus=False, tags_in_html_only=True)
-    talk = F.lower(F.concat(or_empty("subject"), F.lit(" "), or_empty("text_content")))
+    talk = F.lower(_body(F.col("text_content"), F.col("html_content")))
     c = (count_terms(talk, rules.COLD_TERMS)
          + F.when(talk.rlike("(?U)" + rules.GREETING), 1).otherwise(0)).cast("long")
-    noreply = F.instr(or_empty("sender_email"), "noreply") > 0
+    noreply = contains_any(or_empty("sender_email"), ("noreply", "no-reply"))
     category = (F.when(m >= 3, "marketing").when(c >= 2, "cold_email").when(noreply, "marketing")
                 .when(m > c, "marketing").when(c > 0, "cold_email").otherwise("warmup"))
     return emails.select("email_id", m.alias("marketing_score"), c.alias("cold_score"),

@@ -14,19 +14,27 @@ from ..functions import rules
 from ..functions.text import contains_any, or_empty, strip
 from . import classify
 
+# A value up to its own closing quote; it may hold the other kind.
+QUOTED = r"""("[^"]*"|'[^']*')"""
 # href="..." or href='...' (attribute name in any case)
-HREF = r"""(?i)href=["']([^"']+)["']"""
+HREF = "(?i)href=" + QUOTED
 # An anchor with an href and text holding no tag: group 1 the href, group 2 the text.
-ANCHOR = r"""(?i)<a[^>]*href=["']([^"']+)["'][^>]*>([^<]*)</a>"""
+ANCHOR = rf"(?i)<a\b[^>]*?href={QUOTED}[^>]*>([^<]*)</a>"
 # A URL in plain text.
 TEXT_URL = r"""(?U)https?://[^\s<>"]+[^\s<>".,)]"""
 # Token separators for loose link finding.
 TOKEN_SPLIT = r"""(?U)[\s<>"']+"""
 
 
+def _unquoted(html: Column, pattern: str) -> Column:
+    """The first group of every match, without its quotes."""
+    return F.transform(F.regexp_extract_all(or_empty(html), F.lit(pattern), 1),
+                       lambda v: F.substr(v, F.lit(2), F.length(v) - 2))
+
+
 def all_hrefs(html: Column) -> Column:
     """Every href value, in order, duplicates kept."""
-    return F.regexp_extract_all(or_empty(html), F.lit(HREF), 1)
+    return _unquoted(html, HREF)
 
 
 def kept_hrefs(html: Column) -> Column:
@@ -55,7 +63,7 @@ def extract_links(emails: DataFrame) -> DataFrame:
     staged = emails.select(
         "email_id",
         kept_hrefs(html).alias("_urls"),
-        F.regexp_extract_all(or_empty(html), F.lit(ANCHOR), 1).alias("_anchor_urls"),
+        _unquoted(html, ANCHOR).alias("_anchor_urls"),
         F.regexp_extract_all(or_empty(html), F.lit(ANCHOR), 2).alias("_anchor_texts"),
     )
     exploded = staged.select("email_id", "_anchor_urls", "_anchor_texts",

@@ -2,8 +2,7 @@
 WITH m AS (
   SELECT email_id, coalesce(sender_email, '') AS raw_sender, lower(coalesce(sender_email, '')) AS sender,
     lower(coalesce(text_content, '') || ' ' || coalesce(html_content, '')) AS content,
-    lower(coalesce(html_content, '')) AS html,
-    lower(coalesce(subject, '') || ' ' || coalesce(text_content, '')) AS pitch
+    lower(coalesce(html_content, '')) AS html
   FROM emails
 ), s AS (
   SELECT email_id, raw_sender,
@@ -15,11 +14,11 @@ WITH m AS (
     + CASE WHEN contains(content, 'unsubscribe') THEN 3 ELSE 0 END
     + CASE WHEN len(regexp_extract_all(html, '<[^>]+>')) > 50 THEN 2 ELSE 0 END AS m,
     len(list_filter(['reaching out', 'quick question', 'partnership', 'collaboration', 'opportunity', 'connect',
-      'interested in', 'following up', 'touching base', 'hope this finds you well'], lambda t: contains(pitch, t)))
-    + CASE WHEN regexp_matches(pitch, '(hi|hello)\s+\w') THEN 1 ELSE 0 END AS c
+      'interested in', 'following up', 'touching base', 'hope this finds you well'], lambda t: contains(content, t)))
+    + CASE WHEN regexp_matches(content, '(^|[^\p{L}\p{N}_])(hi|hello)\s+[\p{L}\p{N}_]') THEN 1 ELSE 0 END AS c
   FROM m
 )
 SELECT email_id, CAST(m AS BIGINT) AS marketing_score, CAST(c AS BIGINT) AS cold_score,
-  CASE WHEN m >= 3 THEN 'marketing' WHEN c >= 2 THEN 'cold_email' WHEN contains(raw_sender, 'noreply') THEN 'marketing'
+  CASE WHEN m >= 3 THEN 'marketing' WHEN c >= 2 THEN 'cold_email' WHEN regexp_matches(raw_sender, 'no-?reply') THEN 'marketing'
        WHEN m > c THEN 'marketing' WHEN c > 0 THEN 'cold_email' ELSE 'warmup' END AS category
 FROM s

@@ -26,6 +26,23 @@ def test_headers_with_raw_bytes_and_encoded_words(spark):
     assert (unknown.subject, broken.subject) == ("é", "bad � byte")
 
 
+def test_backslashes_beside_encoded_words_stay(spark):
+    path, letter, split = parsed(
+        spark, b"From: a@x.io\r\nSubject: =?utf-8?q?Sale?= C:\\users", b"From: a@x.io\r\nSubject: =?utf-8?q?a=5Cb?= \\u0041",
+        "From: a@x.io\r\nSubject: \\x 中 =?utf-8?b?w6k=?= \r\n =?utf-8?b?w6k=?=".encode())
+    assert [r.parse_error for r in (path, letter, split)] == [None] * 3
+    assert (path.subject, letter.subject, split.subject) == ("Sale C:\\users", "a\\b \\u0041", "\\x 中 éé")
+
+
+def test_quoted_links_end_at_their_own_quote(spark):
+    html = """<a class="x" href="https://a.com/o'neil?x=1">One</a><a href='https://b.com/"q"'>Two</a><abbr href="">z</abbr>"""
+    df = spark.createDataFrame([("1", html, None, "a.com")],
+                               "email_id string, html_content string, text_content string, sender_domain string")
+    assert [(r.url, r.text) for r in links.extract_links(df).orderBy("position").collect()] == [
+        ("https://a.com/o'neil?x=1", "One"), ('https://b.com/"q"', "Two"), ("", "Unknown")]
+    assert [r.url for r in links.content_links(df).orderBy("rank").collect()] == ["https://a.com/o'neil?x=1", 'https://b.com/"q"']
+
+
 def test_dates_of_any_year(spark):
     rows = parsed(spark, *(f"From: a@x.io\r\nDate: Mon, 1 Jan {y} 10:00:00 +0200".encode() for y in (2024, 1500, 9999)),
                   b"From: a@x.io\r\nDate: soon")

@@ -182,11 +182,15 @@ def test_gate_rejects_code_subjects(spark):
 
 def test_marketing_score_and_cold_mail(spark):
     df = spark.createDataFrame([("1", "unsubscribe", None, "noreply@a.com", "x"),
-                                ("2", "hi sam, quick question", None, "a@b.com", "")],
+                                ("2", "hi sam, quick question", None, "a@b.com", ""),
+                                ("3", "sushi bar", "<p>Partnership</p>", "No-reply@b.com", "quick question"),
+                                ("4", "", None, "no-reply@b.com", "hi sam, following up")],
                                "email_id string, text_content string, html_content string, sender_email string, subject string")
     assert classify.score_marketing(df).filter("email_id = '1'").first().score == 9
     cold = classify.categorize_emails(df).filter("email_id = '2'").first()
     assert (cold.cold_score, cold.category) == (2, "cold_email")
+    others = {r.email_id: (r.cold_score, r.category) for r in classify.categorize_emails(df).collect()}
+    assert (others["3"], others["4"]) == ((1, "cold_email"), (0, "marketing"))
 
 
 def test_links_and_anchor_text(spark):
