@@ -16,6 +16,7 @@ from ..functions import rules
 from ..functions.domains import domain_compare, domain_key
 from ..functions.ranking import bounded_row_number
 from ..functions.text import blank_to_null, strip
+from ..sources.attempt_logs import first_per_domain_outcome, usable_lines
 from .brands import one_row_join
 from .classify import since
 
@@ -30,6 +31,27 @@ def merge_attempts(attempts: DataFrame, incoming: DataFrame) -> DataFrame:
     return attempts.unionByName(fresh, allowMissingColumns=True)
 
 
+def load_ledger(classified: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per source file, what becomes of its lines in a load: quarantined, repeated, known or inserted.
+
+    ``classified`` holds every line (``classify_lines``).  The surviving line of
+    a domain and outcome may lie in another file, so survivors are found over
+    all files and counted where they come from.
+    """
+    lines = classified.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("problem").alias("quarantined"))
+    keys = attempts.select("domain", "signup_timestamp").distinct().withColumn("_known", F.lit(True))
+    survivors = (first_per_domain_outcome(usable_lines(classified).select(
+        "domain", "success", "signup_timestamp", "source_file", "line_no"))
+        .join(keys, ["domain", "signup_timestamp"], "left")
+        .groupBy("source_file").agg(F.count("_known").alias("known"), F.count(F.lit(1)).alias("_surviving")))
+    none = F.lit(0).cast("long")
+    known, surviving = F.coalesce("known", none), F.coalesce("_surviving", none)
+    return lines.join(survivors, "source_file", "left").select(
+        "source_file", "lines", "quarantined", (F.col("lines") - F.col("quarantined") - surviving).alias("repeated"),
+        known.alias("known"), (surviving - known).alias("inserted"))
+
+
 def compare_tables(attempts: DataFrame, logs: DataFrame) -> DataFrame:
     """Rows, sorted column names and key collisions of both sides, before a merge."""
     left = attempts.agg(F.count(F.lit(1)).alias("rows")).withColumn("side", F.lit("attempts")) \

@@ -16,6 +16,7 @@ from ..functions import rules
 from ..functions.domains import display_brand, domain_brand
 from ..functions.text import or_empty, strip, title_case
 from . import classify
+from .revenue import revenue_band
 
 
 def derive_brand_names(emails: DataFrame) -> DataFrame:
@@ -152,3 +153,37 @@ def sender_census(emails: DataFrame) -> DataFrame:
                  F.substring(F.min_by("subject", key), 1, 50).alias("first_subject"),
                  F.bool_or(classify.permissive_gate(F.col("sender_email"), F.col("subject")))
                  .alias("any_marketing")))
+
+
+def brand_benchmark(mart: DataFrame) -> DataFrame:
+    """Each store's campaigns beside those of the stores in its revenue band.
+
+    ``mart`` carries store_id, estimated_revenue (cents), ``discount`` and
+    personalization_used.  A band may hold most stores, so ranks come from the
+    number of stores at each campaign count: running sums inside blocks of
+    counts (by powers of two), and for each band the few blocks above.
+    """
+    band = revenue_band(F.col("estimated_revenue"))
+    own = (mart.filter(F.col("store_id").isNotNull() & (F.col("estimated_revenue") > 0))
+           .groupBy("store_id", band.alias("revenue_band"))
+           .agg(F.count(F.lit(1)).alias("campaigns"), F.avg("discount").alias("avg_discount"),
+                (F.count_if(F.col("personalization_used")) / F.count(F.lit(1))).alias("personalized_share")))
+    peers = own.groupBy("revenue_band").agg(
+        F.count(F.lit(1)).alias("peers"), F.avg("campaigns").alias("peer_campaigns"),
+        F.avg("avg_discount").alias("peer_discount"), F.avg("personalized_share").alias("peer_personalized_share"))
+
+    block = F.floor(F.log2("campaigns")).cast("int")
+    sizes = own.groupBy("revenue_band", "campaigns").agg(F.count(F.lit(1)).alias("_n")).withColumn("_block", block)
+    above = (Window.partitionBy("revenue_band", "_block").orderBy(F.desc("campaigns"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = sizes.groupBy("revenue_band", "_block").agg(F.sum("_n").alias("_n"))
+    higher = (blocks.alias("b").join(blocks.alias("h"), (F.col("b.revenue_band") == F.col("h.revenue_band"))
+                                     & (F.col("h._block") > F.col("b._block")))
+              .groupBy("b.revenue_band", "b._block").agg(F.sum("h._n").alias("_higher")))
+    ranks = (sizes.withColumn("_above", F.sum("_n").over(above)).join(higher, ["revenue_band", "_block"], "left")
+             .select("revenue_band", "campaigns",
+                     (1 + F.coalesce("_above", F.lit(0)) + F.coalesce("_higher", F.lit(0))).alias("volume_rank")))
+    return (own.join(ranks, ["revenue_band", "campaigns"])
+            .join(F.broadcast(peers), "revenue_band")  # one row per band
+            .select("store_id", "revenue_band", "campaigns", "avg_discount", "personalized_share", "peers",
+                    "peer_campaigns", "peer_discount", "peer_personalized_share", "volume_rank"))

@@ -340,6 +340,12 @@ def revenue_label(cents: Column) -> Column:
             .otherwise(F.concat(F.lit("$"), dollars.cast("string"))))
 
 
+def stated_discount(text: Column) -> Column:
+    """The whole number that a discount text starts with (``20% off`` gives 20), else NULL."""
+    lead = F.regexp_extract(or_empty(text), r"^(\d+)", 1)
+    return F.when(lead != "", F.try_to_number(lead, F.lit("9" * 18)).cast("long"))
+
+
 def present_campaigns(mart: DataFrame) -> DataFrame:
     """Display defaults and labels for the browser."""
     def default(name, value):
@@ -347,7 +353,6 @@ def present_campaigns(mart: DataFrame) -> DataFrame:
     brand = F.when(~_blank(F.col("brand")), F.col("brand")).when(~_blank(F.col("sender_domain")),
                                                                    F.col("sender_domain")).otherwise("Unknown")
     discount_text = F.col("discount_percent") if "discount_percent" in mart.columns else F.lit(None)
-    lead = F.regexp_extract(or_empty(discount_text), r"^(\d+)", 1)
     return mart.select(
         "email_id", brand.alias("brand"), default("subject", F.lit("No Subject")),
         F.coalesce("date_received", F.lit("2024-01-01 00:00:00").cast("timestamp")).alias("date_received"),
@@ -355,7 +360,7 @@ def present_campaigns(mart: DataFrame) -> DataFrame:
         default("emotional_tone", F.lit("neutral")), default("flow_vs_campaign", F.lit("campaign")),
         "image_vs_text_ratio",
         F.coalesce("num_products_featured", F.lit(0)).cast("long").alias("num_products_featured"),
-        F.when(lead != "", lead.cast("long")).alias("discount"),
+        stated_discount(discount_text).alias("discount"),
         revenue_label(F.col("estimated_revenue")).alias("revenue_label"))
 
 

@@ -37,6 +37,11 @@ def _band_columns(dollars: Column) -> tuple[Column, Column]:
     return label, order
 
 
+def revenue_band(cents: Column) -> Column:
+    """The band of yearly sales in cents; NULL without positive sales."""
+    return F.when(cents > 0, _band_columns(cents / F.lit(100.0))[0])
+
+
 def band_revenue(stores: DataFrame) -> DataFrame:
     """Stores with positive sales, with dollars, ``revenue_band`` and ``band_order``."""
     dollars = F.col("estimated_sales_yearly") / F.lit(100.0)

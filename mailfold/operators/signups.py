@@ -17,6 +17,7 @@ from ..functions.domains import domain_brand, domain_compare
 from ..functions.ranking import global_row_number
 from ..functions.text import blank_to_null, or_empty, strip
 from .brands import brand_profile, one_row_join
+from .mailbox import latest_rows
 
 
 # --- registration and normalisation -----------------------------------------
@@ -335,3 +336,53 @@ def domain_match_rates(matches: DataFrame) -> DataFrame:
     rate = lambda c: F.coalesce(F.round(F.try_divide(c * 100.0, F.col("total")), 1), F.lit(0.0))
     return counts.select("total", "exact", "potential", "unmatched", rate(F.col("exact")).alias("exact_pct"),
                          rate(F.col("exact") + F.col("potential")).alias("combined_pct"))
+
+
+# --- mail after a signup ------------------------------------------------------
+
+def _plain_domain(domain: Column) -> Column:
+    return F.regexp_replace(F.lower(strip(domain)), r"^www\.", "")
+
+
+def signup_mail_series(signups: DataFrame, emails: DataFrame, annotations: DataFrame) -> DataFrame:
+    """Every message that a signup's brand sent to its address from the signup on, numbered in order.
+
+    A message is one row per ``email_id`` (its newest export) and counts once,
+    by however many domains it matches.  Messages are numbered inside each day and
+    days by running totals, so a signup with any amount of mail is spread over
+    tasks.  ``annotations`` holds email_id and flow_vs_campaign.
+    """
+    senders = F.array_append(F.coalesce("expected_sender_domains", F.array().cast("array<string>")), F.col("brand_domain"))
+    watched = signups.select("signup_id", F.lower(strip("signup_email")).alias("_address"),
+                             F.explode(F.array_distinct(F.transform(senders, _plain_domain))).alias("_domain")).distinct()
+    starts = signups.groupBy("signup_id").agg(F.min("signup_date").alias("_start")).filter("_start is not null")
+    mail = latest_rows(emails.select("email_id", "processed_at", "mailbox_email", "sender_domain", "subject", "date_received"))
+    mail = mail.filter(F.col("date_received").isNotNull()).select(
+        "email_id", "subject", "date_received", F.lower(strip("mailbox_email")).alias("_address"),
+        _plain_domain(F.col("sender_domain")).alias("_domain"))
+    found = (mail.join(watched.join(starts, "signup_id"), ["_address", "_domain"])
+             .filter("date_received >= _start")
+             .select("signup_id", "email_id", "subject", "date_received", "_start").distinct()
+             .withColumn("_day", F.to_date("date_received")))
+    before = Window.partitionBy("signup_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (found.groupBy("signup_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
+            .select("signup_id", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy("signup_id", "_day").orderBy("date_received", "email_id"))
+    waited = F.floor((F.unix_micros("date_received") - F.unix_micros("_start")) / F.lit(86_400_000_000))
+    return (found.withColumn("_place", place).join(days, ["signup_id", "_day"]).join(annotations, "email_id", "left")
+            .select("signup_id", (F.col("_before") + F.col("_place")).cast("long").alias("step"), "email_id", "subject",
+                    "date_received", waited.cast("long").alias("days"), "flow_vs_campaign"))
+
+
+def append_signups(signups: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``signups`` plus one row for each id of ``accepted`` that it doesn't have yet.
+
+    Of several rows with a new id the one with the smallest brand name, then the
+    smallest notes (NULL last) is added.
+    """
+    known = signups.select("signup_id").distinct()
+    fields = [c for c in signups.columns if c != "signup_id"]
+    order = F.struct("brand_name", F.col("notes").isNull(), "notes")
+    added = (accepted.join(known, "signup_id", "left_anti")
+             .groupBy("signup_id").agg(F.min_by(F.struct(*fields), order).alias("_s")).select("signup_id", "_s.*"))
+    return signups.unionByName(added.select(*signups.columns))

@@ -17,6 +17,7 @@ from ..functions import rules
 from ..functions.domains import domain_key, without_scheme
 from ..functions.ranking import bounded_row_number, global_row_number
 from ..functions.text import contains_any
+from .revenue import revenue_band
 
 EMAIL_APP = "klaviyo"
 
@@ -45,7 +46,7 @@ def latest_store_documents(store_docs: DataFrame, fields: Sequence[str] | None =
     """Newest document per store name by ``last_updated_at``, with ``fields`` (default: all).
 
     Documents updated at the same time are told apart by domain, sales and
-    merchant name (larger wins), so reruns pick the same one.
+    merchant name (larger wins), then by a hash of the fields, so reruns pick the same one.
 
     ``max_by`` is a partial aggregate, so each task keeps only its newest
     version per store before the shuffle: the exchange carries one row per
@@ -53,12 +54,12 @@ def latest_store_documents(store_docs: DataFrame, fields: Sequence[str] | None =
     the aggregated struct, so callers name the fields they need and the
     scan reads only those (plus the four ordering columns).
     """
-    order = F.struct(F.coalesce(_iso_time("last_updated_at"), F.lit(_EPOCH_FLOOR).cast("timestamp")),
-                     "platform_domain", "estimated_sales_yearly", "merchant_name")
     if fields is None:
         fields = [c for c in store_docs.columns if c != "name"]
     else:
         fields = [c for c in store_docs.columns if c != "name" and c in set(fields)]
+    order = F.struct(F.coalesce(_iso_time("last_updated_at"), F.lit(_EPOCH_FLOOR).cast("timestamp")),
+                     "platform_domain", "estimated_sales_yearly", "merchant_name", F.xxhash64(F.to_json(F.struct(*fields))))
     return (store_docs
             .groupBy("name")
             .agg(F.max_by(F.struct(*fields), order).alias("doc"))
@@ -111,6 +112,40 @@ def store_catalogue(store_docs: DataFrame) -> DataFrame:
     return flatten_stores(store_docs, columns=CATALOGUE_COLUMNS)
 
 
+def store_funnel(stores: DataFrame, attempts: DataFrame, signups: DataFrame, emails: DataFrame,
+                 analyses: DataFrame) -> DataFrame:
+    """How far each store got: attempted, signed up, receiving mail, mail annotated.
+
+    Facts of all four tables are counted by domain key, put under each other and
+    added up once; only the totals, one row per domain, meet the stores.  A
+    domain is a store's when their keys are equal, so ``mail.x.com`` is not ``x.com``.
+    """
+    none, no = F.lit(0).cast("long"), F.lit(False)
+
+    def facts(rows: DataFrame, domain: str, **columns) -> DataFrame:
+        found = {"attempts": none, "signed_up": no, "emails": none, "annotated": none, **columns}
+        return rows.select(domain_key(domain).alias("_key"), *[c.alias(n) for n, c in found.items()])
+
+    one = F.lit(1).cast("long")
+    done = analyses.filter("processing_status = 'completed'").select("email_id").distinct().withColumn("_done", one)
+    mail = (emails.select("email_id", domain_key("sender_domain").alias("_domain"))
+            .filter("_domain != ''").distinct().join(done, "email_id", "left"))
+    totals = (facts(attempts, "domain", attempts=one, signed_up=F.coalesce("success", no))
+              .unionByName(facts(signups.select("brand_domain").distinct(), "brand_domain", signed_up=F.lit(True)))
+              .unionByName(facts(mail, "_domain", emails=one, annotated=F.coalesce("_done", none)))
+              .filter("_key != ''").groupBy("_key")
+              .agg(F.sum("attempts").alias("attempts"), F.max("signed_up").alias("signed_up"),
+                   F.sum("emails").alias("emails"), F.sum("annotated").alias("annotated")))
+    joined = stores.withColumn("_key", domain_key("store_id")).join(totals, "_key", "left")
+    count = {c: F.coalesce(c, none) for c in ("attempts", "emails", "annotated")}
+    signed = F.coalesce("signed_up", no)
+    stage = (F.when(count["annotated"] > 0, "annotated").when(count["emails"] > 0, "receiving").when(signed, "signed_up")
+             .when(count["attempts"] > 0, "attempted").otherwise("catalogue"))
+    return joined.select("store_id", revenue_band(F.col("estimated_sales_yearly")).alias("revenue_band"),
+                         count["attempts"].alias("attempts"), signed.alias("signed_up"), count["emails"].alias("emails"),
+                         count["annotated"].alias("annotated"), stage.alias("stage"))
+
+
 def top_stores_by_sales(stores: DataFrame, k: int = 10000) -> DataFrame:
     """The ``k`` largest stores by yearly sales (cents), ties by store id; rank from 1.
 

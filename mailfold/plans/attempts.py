@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import activity, attempts, classify, links, mailbox, pages
+from ..session import fresh_dir
 from ..sources import attempt_logs, sinks
 from ..sources.tables import Tables
 
@@ -31,11 +32,34 @@ def load_attempt_logs(spark: SparkSession, base: str) -> DataFrame:
     return merged
 
 
-def write_attempts_snapshot(spark: SparkSession, base: str, target: str) -> str:
-    """Merge the logs into the whole attempts table and write it as a day-partitioned snapshot."""
+def write_attempts(spark: SparkSession, logs: DataFrame, current: DataFrame, target: str) -> None:
+    """Merge bot logs into the attempts table and account for every line.
+
+    The lines are parsed once.  ``target/attempts`` gets the merged table as a new
+    snapshot, partitioned by ``signup_day``; ``target/quarantine`` the lines that
+    can't be loaded, and ``target/ledger`` what became of the lines of each file.
+    """
+    lines = sinks.written(attempt_logs.classify_lines(logs), "log-lines")
+    incoming = attempt_logs.first_per_domain_outcome(attempt_logs.usable_lines(lines))
+    merged = attempts.merge_attempts(current, incoming.select(*attempt_logs.ATTEMPT_COLUMNS, "source_file"))
+    by_day = merged.withColumn("signup_day", F.to_date("signup_timestamp")).hint("rebalance", "signup_day")
+    sinks.write_snapshot(by_day, f"{target}/attempts", ["signup_day"])
+    sinks.write_snapshot(attempt_logs.quarantined(lines), f"{target}/quarantine")
+    sinks.write_snapshot(attempts.load_ledger(lines, current), f"{target}/ledger")
+
+
+def attempts_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """The attempts table after merging the bot logs, as its day-partitioned snapshot holds it."""
+    t, target = Tables(spark, base), fresh_dir(spark, "attempts")
+    write_attempts(spark, t.attempt_logs, t.attempts, target)
+    rows = sinks.read_current(spark, f"{target}/attempts")
+    return rows.select(*t.attempts.columns, "source_file", F.col("signup_day").cast("date"))
+
+
+def attempt_load_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Per log file, the lines that a load quarantines, skips as repeated or known, and inserts."""
     t = Tables(spark, base)
-    merged = attempts.merge_attempts(t.attempts, parsed_log_rows(spark, base))
-    return sinks.write_snapshot(merged.withColumn("day", F.to_date("signup_timestamp")), target, ["day"])
+    return attempts.load_ledger(attempt_logs.classify_lines(t.attempt_logs), t.attempts)
 
 
 def quarantined_log_lines(spark: SparkSession, base: str) -> DataFrame:

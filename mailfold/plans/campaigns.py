@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import campaigns, stores
+from ..operators import brands, campaigns, deals, stores
 from ..sources import sinks
 from ..sources.tables import Tables
 
@@ -94,6 +94,13 @@ def campaign_stats(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     return campaigns.campaign_stats(_mart(spark, base, as_of))
 
 
+def brand_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """Each store's campaign volume, discounts and personalisation beside its peers in the revenue band."""
+    mart = _mart(spark, base).select("store_id", "estimated_revenue", "personalization_used",
+                                     campaigns.stated_discount(F.col("discount_percent")).alias("discount"))
+    return brands.brand_benchmark(mart)
+
+
 def effective_campaigns(spark: SparkSession, base: str, min_score: int = 7) -> DataFrame:
     """High-scoring legacy annotations."""
     return campaigns.effective_campaigns(Tables(spark, base).legacy_analyses, min_score)
@@ -138,3 +145,13 @@ def publish_serving_tables(spark: SparkSession, base: str, url: str | None = Non
     if url:
         sinks.publish_jdbc(rows, url, "serving_records", properties or {})
     return rows
+
+
+def deal_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures of the deal board."""
+    return deals.deal_kpis(Tables(spark, base).deals)
+
+
+def filter_deals(spark: SparkSession, base: str, text: str = "", stage: str = "all") -> DataFrame:
+    """The deal board's lists after search and stage filter; by default the whole board."""
+    return deals.filter_deals(Tables(spark, base).deals, text, stage)

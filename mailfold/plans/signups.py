@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import brands, signups
+from ..operators import brands, campaigns, signups
 from ..sources import sinks
 from ..sources.tables import Tables
 
@@ -17,6 +17,34 @@ def register_signups(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     return rows.filter(rows["rejection"].isNull()).select(*signups.SIGNUP_COLUMNS)
 
 
+def append_signups(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """The tracked signups after adding the spreadsheet, each new signup once."""
+    t = Tables(spark, base)
+    rows = signups.register_signups(t.signup_list, as_of)
+    return signups.append_signups(t.signups, rows.filter("rejection is null").drop("rejection"))
+
+
+def write_signups(signup_list: DataFrame, target: str, as_of=AS_OF) -> None:
+    """Add a spreadsheet to the signups table at ``target/signups``; rejected rows go to ``target/rejected``.
+
+    The table must exist as a snapshot.  Adding the same spreadsheet again adds no row.
+    """
+    spark = signup_list.sparkSession
+    rows = sinks.written(signups.register_signups(signup_list, as_of), "signup-list")
+    merged = signups.append_signups(sinks.read_current(spark, f"{target}/signups"),
+                                    rows.filter("rejection is null").drop("rejection"))
+    sinks.write_snapshot(merged, f"{target}/signups")
+    sinks.write_snapshot(rows.filter("rejection is not null"), f"{target}/rejected")
+
+
+def signup_mail_series(spark: SparkSession, base: str) -> DataFrame:
+    """For each tracked signup, the mail its brand sent to the address from then on, in order."""
+    t = Tables(spark, base)
+    chosen = campaigns.latest_analyses(t.analyses)
+    flow = campaigns.json_string(campaigns.parse_stored_json(chosen["gpt_analysis"]), "$.flow_vs_campaign")
+    return signups.signup_mail_series(t.signups, t.emails, chosen.select("email_id", flow.alias("flow_vs_campaign")))
+
+
 def rejected_signups(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Spreadsheet rows that failed validation, with the reason."""
     rows = signups.register_signups(Tables(spark, base).signup_list, as_of)

@@ -31,48 +31,53 @@ def outcome(source_file: Column) -> Column:
     return F.when(name.startswith("successful_"), True).when(name.startswith("failed_"), False)
 
 
-def parse_attempt_logs(logs: DataFrame) -> DataFrame:
-    """Every parsable log line as an attempt, before any deduplication.
-
-    Lines that are not a JSON object, have an unparsable timestamp or no
-    domain are dropped (see ``unparsable_lines``).  Timestamps are UTC,
-    truncated to seconds; domains are lower-cased without scheme, ``www.``
-    or trailing ``/``; a failure's reason becomes ``error_message`` (else its
-    error); ``batch`` or ``batchNumber`` becomes the text ``batch_id``.
-    ``reason`` keeps the text as written (an empty reason stays empty).
+def classify_lines(logs: DataFrame) -> DataFrame:
+    """Every log line with its fields as an attempt and, where it can't be loaded, the ``problem``.
+
+    Timestamps are UTC, truncated to seconds; domains are lower-cased without
+    scheme, ``www.`` or trailing ``/``; a failure's reason becomes
+    ``error_message`` (else its error); ``batch`` or ``batchNumber`` becomes the
+    text ``batch_id``.  ``reason`` keeps the text as written (an empty reason
+    stays empty).
     """
-    v = parse_line(F.col("line"))
-    staged = logs.select("source_file", "line_no", v.alias("_v"))
-    ts = F.date_trunc("second", F.try_to_timestamp(_field(F.col("_v"), "timestamp")))
+    v = F.col("_v")
     success = outcome(F.col("source_file"))
-    raw_reason = _field(F.col("_v"), "reason")
-    reason = blank_to_null(raw_reason)
-    error = blank_to_null(_field(F.col("_v"), "error"))
-    rows = staged.filter(F.col("_v").isNotNull()).select(
-        "source_file", "line_no",
-        log_domain(_field(F.col("_v"), "domain")).alias("domain"),
+    raw_reason = _field(v, "reason")
+    error = blank_to_null(_field(v, "error"))
+    rows = logs.select("source_file", "line_no", "line", parse_line(F.col("line")).alias("_v")).select(
+        "source_file", "line_no", "line", v.isNull().alias("_unread"),
+        log_domain(_field(v, "domain")).alias("domain"),
         success.alias("success"),
-        _field(F.col("_v"), "email").alias("email_used"),
-        ts.alias("signup_timestamp"),
-        F.when(~success, F.coalesce(reason, error)).otherwise(error).alias("error_message"),
-        F.coalesce(_field(F.col("_v"), "batch"), _field(F.col("_v"), "batchNumber")).alias("batch_id"),
+        _field(v, "email").alias("email_used"),
+        F.date_trunc("second", F.try_to_timestamp(_field(v, "timestamp"))).alias("signup_timestamp"),
+        F.when(~success, F.coalesce(blank_to_null(raw_reason), error)).otherwise(error).alias("error_message"),
+        F.coalesce(_field(v, "batch"), _field(v, "batchNumber")).alias("batch_id"),
         raw_reason.alias("reason"), error.alias("error"),
-        _field(F.col("_v"), "details").alias("details"),
-        _field(F.col("_v"), "finalUrl").alias("final_url"),
-        (F.try_variant_get(F.col("_v"), "$.processingTime", "double") / 1000.0).alias("processing_time_seconds"),
+        _field(v, "details").alias("details"),
+        _field(v, "finalUrl").alias("final_url"),
+        (F.try_variant_get(v, "$.processingTime", "double") / 1000.0).alias("processing_time_seconds"),
     )
-    return rows.filter(F.col("signup_timestamp").isNotNull() & F.col("domain").isNotNull())
+    problem = (F.when(F.col("_unread"), "not a JSON object").when(F.col("signup_timestamp").isNull(), "bad timestamp")
+               .when(F.col("domain").isNull(), "no domain"))
+    return rows.withColumn("problem", problem).drop("_unread")
+
+
+def usable_lines(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("problem").isNull()).drop("problem", "line")
+
+
+def parse_attempt_logs(logs: DataFrame) -> DataFrame:
+    """Every usable log line as an attempt, before any deduplication (see ``classify_lines``)."""
+    return usable_lines(classify_lines(logs))
 
 
 def unparsable_lines(logs: DataFrame) -> DataFrame:
     """Lines kept aside: not a JSON object, or without a usable timestamp or domain."""
-    v = parse_line(F.col("line"))
-    ts = F.try_to_timestamp(_field(v, "timestamp"))
-    domain = log_domain(_field(v, "domain"))
-    problem = (F.when(v.isNull(), "not a JSON object").when(ts.isNull(), "bad timestamp")
-               .when(domain.isNull(), "no domain"))
-    return (logs.select("source_file", "line_no", "line", problem.alias("problem"))
-            .filter(F.col("problem").isNotNull()))
+    return quarantined(classify_lines(logs))
+
+
+def quarantined(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("problem").isNotNull()).select("source_file", "line_no", "line", "problem")
 
 
 def first_per_domain_outcome(parsed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "emails", "raw_messages", "analyses", "legacy_analyses", "store_docs", "signups",
-    "signup_list", "attempt_logs", "attempts", "activity_state", "signup_pages", "assets",
+    "signup_list", "attempt_logs", "attempts", "activity_state", "signup_pages", "assets", "deals", "reviewed_emails",
 )
 
 

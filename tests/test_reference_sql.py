@@ -94,6 +94,12 @@ QUERIES = {
     "rejected_signups": signups.rejected_signups,
     "attempt_throughput": attempts.attempt_throughput,
     "sender_domain_history": brands.sender_domain_history,
+    "attempts_snapshot": attempts.attempts_snapshot,
+    "attempt_load_ledger": attempts.attempt_load_ledger,
+    "store_funnel": coverage.store_funnel,
+    "signup_mail_series": signups.signup_mail_series,
+    "brand_benchmark": campaigns.brand_benchmark,
+    "append_signups": signups.append_signups,
 }
 
 
