@@ -4,7 +4,7 @@ Rendering a screenshot and asking a vision model about it are external
 calls, so they are taken as plain Python functions and run inside
 ``mapInPandas`` tasks; the number of partitions bounds how many calls run
 at once.  Each row records ``completed`` (rendered and annotated),
-``partial`` (rendered only) or ``failed``, with the errors as a JSON list, so
+``partial`` (one of the two) or ``failed``, with the errors as a JSON list, so
 one failing message never fails the job.
 """
 
@@ -55,8 +55,7 @@ def _annotate_rows(renderer: Renderer | None, annotator: Annotator | None, stamp
                         errors.append(f"annotate: {exc}")
                 else:
                     errors.append("annotate: no annotator configured")
-                rendered = url is not None or renderer is None
-                status = ("completed" if rendered and analysis else "partial" if url else "failed")
+                status = "completed" if url and analysis else "partial" if url or analysis else "failed"
                 count = None
                 if analysis:
                     try:
@@ -87,11 +86,11 @@ def annotate_emails(pending: DataFrame, annotator: Annotator | None, renderer: R
     """Annotation rows (the analyses table's columns) for each pending message.
 
     ``pending`` carries email_id, sender_email, sender_domain, subject,
-    date_received, text_content and html_content.
+    date_received, text_content and html_content; the annotator sees its other
+    columns too.
     """
     stamp = pd.Timestamp(as_of, tz="UTC") if as_of else pd.Timestamp(datetime.now(timezone.utc))
-    rows = pending.select("email_id", "sender_email", "sender_domain", "subject", "date_received",
-                          "text_content", "html_content")
+    rows = pending
     if partitions:
         rows = rows.repartition(partitions, "email_id")
     return rows.mapInPandas(_annotate_rows(renderer, annotator, stamp), ANALYSES_SCHEMA)
@@ -104,17 +103,20 @@ _IMAGE = re.compile(r"<img\b", re.IGNORECASE)
 def text_annotator(message: dict, screenshot_url=None) -> dict:
     """An offline annotator for runs without a vision model: reads what the message text states.
 
-    It fills only the fields the text itself determines (stated discount,
-    unsubscribe link, image count) and leaves judgement fields NULL.
+    Discount, unsubscribe link and image count are read from the text; theme, tone
+    and flow type are taken from the message's columns of those names, which label
+    models fill (``operators.labels``).  All other fields stay NULL.
     """
     subject = message.get("subject") or ""
     html = message.get("html_content") or ""
     text = message.get("text_content") or ""
     found = _PERCENT.search(subject) or _PERCENT.search(text)
+    flow = message.get("flow_type")
     return {
-        "flow_vs_campaign": None, "flow_type": None, "campaign_theme": None, "event_or_seasonality": None,
+        "flow_vs_campaign": flow and ("campaign" if flow == "none" else "flow"), "flow_type": flow,
+        "campaign_theme": message.get("campaign_theme"), "event_or_seasonality": None,
         "discount_percent": found.group(1) if found else "none", "design_level": None,
-        "emotional_tone": None, "image_vs_text_ratio": None,
+        "emotional_tone": message.get("emotional_tone"), "image_vs_text_ratio": None,
         "num_products_featured": len(_IMAGE.findall(html)),
         "unsubscribe_visible": "unsubscribe" in (html + " " + text).lower(),
         "personalization_used": None, "social_proof_used": None, "visual_content": [],

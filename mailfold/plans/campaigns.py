@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import brands, campaigns, deals, stores
+from ..operators import brands, campaigns, deals, serving, stores
 from ..sources import sinks
 from ..sources.tables import Tables
 
@@ -114,37 +114,47 @@ def brand_domain_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def annotate_emails(spark: SparkSession, base: str, as_of=AS_OF, annotator=None, renderer=None,
                     days: int = 7) -> DataFrame:
-    """Annotate the pending work queue; without a vision model, the offline text annotator is used."""
-    from ..operators import annotate, mailbox
+    """Annotate the pending work queue.
+
+    Without a vision model, theme, tone and flow type come from models learned from
+    reviewed mail, and the rest from what the text states.
+    """
+    from ..operators import annotate, labels, mailbox
     t = Tables(spark, base)
     queue = mailbox.pending_analysis(t.emails, t.analyses, as_of, days).select("email_id")
     bodies = mailbox.latest_rows(t.emails.join(queue, "email_id", "left_semi")
                                  .select("email_id", "sender_email", "sender_domain", "subject", "date_received",
                                          "text_content", "html_content", "processed_at"))
-    return annotate.annotate_emails(bodies, annotator or annotate.text_annotator, renderer, as_of)
+    if annotator is None:
+        bodies, annotator = labels.apply_labels(labels.fit_labels(t.reviewed_emails), bodies), annotate.text_annotator
+    return annotate.annotate_emails(bodies.drop("processed_at"), annotator, renderer, as_of)
 
 
-def serving_rows(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """The records copied to the serving database: campaigns by email id and stores with an id,
-    each as a JSON payload (arrays and annotations become JSON)."""
-    t = Tables(spark, base)
-    catalogue = stores.flatten_stores(t.store_docs)
-    mart = campaigns.build_campaign_mart(t.analyses, t.emails, catalogue, as_of)
-    camp = mart.select(F.lit("campaigns").alias("table"), F.col("email_id").alias("key"),
-                       F.to_json(F.struct(*[c for c in mart.columns])).alias("payload"))
-    shops = (catalogue.filter(F.col("store_id").isNotNull())
-             .select(F.lit("stores").alias("table"), F.col("store_id").alias("key"),
-                     F.to_json(F.struct(*catalogue.columns)).alias("payload")))
-    return camp.unionByName(shops)
+def serving_tables(spark: SparkSession, analyses: DataFrame, emails: DataFrame, store_docs: DataFrame) -> dict[str, DataFrame]:
+    """The tables of the serving database: campaigns by email id and stores by store id."""
+    catalogue = stores.flatten_stores(store_docs, columns=stores.CATALOGUE_COLUMNS)
+    mart = campaigns.build_campaign_mart(analyses, emails, catalogue, AS_OF).select(*campaigns.MART_COLUMNS)
+    return {"campaigns": mart, "stores": catalogue.filter(F.col("store_id").isNotNull())}
 
 
-def publish_serving_tables(spark: SparkSession, base: str, url: str | None = None, as_of=AS_OF,
+def publish_serving_tables(spark: SparkSession, base: str, url: str | None = None, published: str | None = None,
                            properties: dict | None = None) -> DataFrame:
-    """Prepare (and, given a JDBC ``url``, write) the serving copies of the mart and the stores."""
-    rows = serving_rows(spark, base, as_of)
+    """The records to upsert into the serving database, as table, key and JSON payload.
+
+    ``published`` is a folder that remembers what was published last: only new and
+    changed records are returned then.  With a JDBC ``url`` they are also written to
+    the table ``serving_records``, and remembered once that has succeeded.
+    """
+    t = Tables(spark, base)
+    records = serving.records(serving_tables(spark, t.analyses, t.emails, t.store_docs))
+    last = sinks.read_current(spark, published) if published else None
+    changed = records if last is None else records.join(last, ["table", "key", "digest"], "left_anti")
     if url:
-        sinks.publish_jdbc(rows, url, "serving_records", properties or {})
-    return rows
+        changed = sinks.written(changed, "serving-records")
+        sinks.publish_jdbc(changed.drop("digest"), url, "serving_records", properties or {})
+        if published:
+            sinks.write_snapshot(records.select("table", "key", "digest"), published)
+    return changed.drop("digest")
 
 
 def deal_kpis(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_dir
 from ..sources.tables import Tables, table_path
-from ..streaming import ingest, progress, receipts
+from ..streaming import ingest, progress, receipts, throughput
 
 
 def stream_source(base: str, name: str) -> str:
@@ -49,3 +49,12 @@ def stream_attempt_progress(spark: SparkSession, base: str, files_per_batch: int
                                            f"{run}/checkpoint", files_per_batch)
     query.awaitTermination()
     return progress.current_sessions(spark, f"{run}/sessions")
+
+
+def stream_attempt_throughput(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
+    """Attempts per hour after streaming every bot log line."""
+    run = fresh_dir(spark, "throughput-stream")
+    query = throughput.start_throughput_stream(spark, stream_source(base, "attempt_logs"), f"{run}/hours",
+                                               f"{run}/checkpoint", files_per_batch)
+    query.awaitTermination()
+    return throughput.hourly_throughput(spark, f"{run}/hours")

@@ -1,12 +1,15 @@
 """Ingest raw messages as they arrive, appending each new marketing email exactly once.
 
-Raw message files are read as a file stream.  Each micro-batch is decoded
-and gated by the batch operators and written to its own ``batch_id=<n>``
-partition of the target with dynamic partition overwrite: a batch replayed
-after a restart rewrites exactly its own partition, and ids already in the
-target's earlier batches (or in the existing emails table) are skipped, so
-every id lands once however the input is split.  No watermark is applied
-to the Date header, which senders control and which may be missing.
+Raw message files are read as a file stream.  Each micro-batch is decoded and
+gated by the batch operators and written to partitions of its own with dynamic
+partition overwrite: a batch replayed after a restart rewrites exactly its own
+partitions.  Ids that are stored already are skipped, so every id lands once
+however the input is split.
+
+An id contains the Date header, so messages of equal id have the same day.
+Stored ids are therefore kept by day, and a batch reads only the days that it
+holds.  No watermark is applied to the Date header, which senders control and
+which may be missing.
 """
 
 from __future__ import annotations
@@ -25,26 +28,36 @@ APPENDED_SCHEMA = ("email_id string, processed_at timestamp, mailbox_email strin
                    "html_content string, has_unsubscribe boolean, processing_status string, batch_id long")
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, emails: DataFrame, target: str,
-                 own_terms: Sequence[str] = ()) -> None:
-    """Write the new marketing emails of one micro-batch to ``target/batch_id=<batch_id>``."""
+def store_known_ids(emails: DataFrame, target: str) -> None:
+    """Write the ids of an existing emails table by day, once, as a stream's first known ones."""
+    if sinks.current_version(emails.sparkSession, f"{target}/known") is None:
+        ids = emails.select("email_id", ingest.received_day("date_received").alias("received_day")).distinct()
+        sinks.write_snapshot(ids.repartition("received_day"), f"{target}/known", ["received_day"], version=0)
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, target: str, own_terms: Sequence[str] = ()) -> None:
+    """Write the new marketing emails of one micro-batch to its partitions of ``target/emails``."""
     spark = batch.sparkSession
-    earlier = sinks.read_appended(spark, target, "email_id string, batch_id long").filter(F.col("batch_id") < batch_id)
-    known = emails.select("email_id").unionByName(earlier.select("email_id"))
-    candidates = ingest.marketing_candidates(messages.parse_messages(batch), own_terms)
-    rows = ingest.shape_email_rows(ingest.new_email_rows(candidates, known), F.current_timestamp())
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(target))
+    candidates = sinks.written(ingest.marketing_candidates(messages.parse_messages(batch), own_terms), "ingest-batch")
+    earlier = sinks.read_appended(spark, f"{target}/emails", "email_id string, received_day date, batch_id long")
+    known = sinks.read_current(spark, f"{target}/known").select("email_id", "received_day").unionByName(
+        earlier.filter(F.col("batch_id") < batch_id).drop("batch_id"))
+    rows = ingest.shape_email_rows(ingest.new_email_rows(candidates, ingest.known_on_days(known, candidates)), F.current_timestamp())
+    rows = rows.withColumns({"received_day": ingest.received_day("date_received"), "batch_id": F.lit(batch_id).cast("long")})
+    sinks.replace_partitions(rows, f"{target}/emails", ["received_day", "batch_id"])
 
 
 def start_ingest_stream(spark: SparkSession, source: str, emails: DataFrame, target: str, checkpoint: str,
                         files_per_batch: int = 1, own_terms: Sequence[str] = (), available_now: bool = True):
-    """Start the stream over parquet files of raw messages under ``source``; returns the query."""
+    """Start the stream over parquet files of raw messages under ``source``; returns the query.
+
+    ``emails`` are the emails stored before the stream first started.
+    """
+    store_known_ids(emails, target)
     stream = (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: ingest_batch(df, bid, emails, target, own_terms))
+              .foreachBatch(lambda df, bid: ingest_batch(df, bid, target, own_terms))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -52,4 +65,4 @@ def start_ingest_stream(spark: SparkSession, source: str, emails: DataFrame, tar
 
 def appended_rows(spark: SparkSession, target: str) -> DataFrame:
     """Every row the stream has appended; none if it found no new mail."""
-    return sinks.read_appended(spark, target, APPENDED_SCHEMA)
+    return sinks.read_appended(spark, f"{target}/emails", APPENDED_SCHEMA)

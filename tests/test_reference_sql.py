@@ -100,6 +100,7 @@ QUERIES = {
     "signup_mail_series": signups.signup_mail_series,
     "brand_benchmark": campaigns.brand_benchmark,
     "append_signups": signups.append_signups,
+    "stream_attempt_throughput": streams.stream_attempt_throughput,
 }
 
 

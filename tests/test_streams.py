@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from mailfold.operators import ingest as batch_ingest
 from mailfold.operators import signups as batch_signups
-from mailfold.sources import attempt_logs, messages
+from mailfold.sources import attempt_logs, messages, sinks
 from mailfold.sources.tables import Tables
-from mailfold.streaming import ingest, progress, receipts
+from mailfold.streaming import ingest, progress, receipts, throughput
 
 from .compare import spark_rows
 
@@ -66,17 +66,26 @@ def test_ingest_stream_restart_and_replay(spark, sf001):
     assert spark_rows(streamed.select(*cols)) == spark_rows(expected.select(*cols))
 
 
+def test_known_ids_are_read_for_the_days_of_a_batch_only(spark, tmp_path):
+    ids = spark.range(40).selectExpr("cast(id as string) email_id", "date_add(date'2024-03-01', cast(id % 20 as int)) received_day")
+    ids.write.partitionBy("received_day").parquet(str(tmp_path / "known"))
+    batch = spark.createDataFrame([(dt.datetime(2024, 3, 2, 9),), (dt.datetime(2024, 3, 5),), (None,)], "date_received timestamp")
+    found = batch_ingest.known_on_days(spark.read.parquet(str(tmp_path / "known")), batch)
+    assert sorted(r.email_id for r in found.collect()) == ["1", "21", "24", "4"]
+    assert "dynamicpruning" in found._jdf.queryExecution().toString()
+
+
 def test_receipts_stream_replay_does_not_double_count(spark, sf001):
     t = Tables(spark, sf001)
     work = tempfile.mkdtemp(prefix="receipts-stream-")
     staged = _split(t.emails, os.path.join(work, "staged"), 3)
     source, target, ck = (os.path.join(work, n) for n in ("source", "target", "checkpoint"))
     _stage(staged, source)
-    receipts.start_receipts_stream(spark, source, t.emails.schema, t.signups, t.legacy_analyses, target, ck
-                                   ).awaitTermination()
-    _drop_last_commit(ck)
-    receipts.start_receipts_stream(spark, source, t.emails.schema, t.signups, t.legacy_analyses, target, ck
-                                   ).awaitTermination()
+    for _ in range(2):
+        receipts.start_receipts_stream(spark, source, t.emails.schema, t.signups, t.legacy_analyses, target, ck, folded=1
+                                       ).awaitTermination()
+        assert sinks.current_version(spark, f"{target}/folded") == 1  # the last batch may yet be replayed
+        _drop_last_commit(ck)
     streamed = receipts.current_receipts(spark, t.signups, target)
     start = receipts.starting_signups(t.signups)
     expected = batch_signups.apply_receipts(
@@ -135,3 +144,22 @@ def test_late_line_bridges_two_stored_sessions(spark):
     progress.start_progress_stream(spark, source, target, ck).awaitTermination()
     got = sorted((r.attempts, r.successes, r.failures, r.domains) for r in progress.current_sessions(spark, target).collect())
     assert got == [(1, 0, 1, 1), (3, 2, 1, 3)]
+
+
+def test_hours_count_late_lines_after_restarts_and_replays(spark):
+    work = tempfile.mkdtemp(prefix="throughput-stream-")
+    source, target, ck = (os.path.join(work, n) for n in ("source", "target", "checkpoint"))
+    batches = [[("2024-03-01T10:00:00Z", "a.com", True), ("2024-03-01T10:59:59Z", "b.com", False), ("2024-03-01T14:00:00Z", "c.com", True)],
+               [("2024-03-01T10:30:00Z", "d.com", True), ("2024-03-01T13:30:00Z", "d.com", False), ("2024-03-02T14:00:00Z", "c.com", True)],
+               [("2024-03-01T10:31:00Z", "e.com", False), ("2024-03-01T14:10:00Z", "f.com", True), ("2024-03-02T14:10:00Z", "c.com", True)]]
+    for i, lines in enumerate(batches):
+        _log_rows(spark, lines, f"run{i}").coalesce(1).write.parquet(os.path.join(work, "staged", f"part-{i}"))
+        _stage([os.path.join(work, "staged", f"part-{i}")], source)
+        throughput.start_throughput_stream(spark, source, target, ck, folded=1).awaitTermination()
+        _drop_last_commit(ck)
+        throughput.start_throughput_stream(spark, source, target, ck, folded=1).awaitTermination()
+    found = {r.hour_start.isoformat(" "): (r.attempts, r.successes, r.failures) for r in throughput.hourly_throughput(spark, target).collect()}
+    assert found == {"2024-03-01 10:00:00": (4, 2, 2), "2024-03-01 13:00:00": (1, 0, 1), "2024-03-01 14:00:00": (2, 2, 0),
+                     "2024-03-02 14:00:00": (2, 2, 0)}
+    late = {(r.hour_start.hour, r.source_file.split("/")[1]) for r in throughput.late_lines(spark, target).collect()}
+    assert (10, "run1") in late and {(10, "run2"), (14, "run2")} <= late

@@ -45,9 +45,9 @@ def test_a_snapshot_stays_current_until_the_next_is_complete(spark, tmp_path, mo
 def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
     assert stream.appended_rows(spark, str(tmp_path / "none")).count() == 0
     empty = str(tmp_path / "empty")
-    spark.createDataFrame([], stream.APPENDED_SCHEMA).write.partitionBy("batch_id").parquet(empty)
+    spark.createDataFrame([], stream.APPENDED_SCHEMA).write.partitionBy("batch_id").parquet(f"{empty}/emails")
     assert stream.appended_rows(spark, empty).count() == 0
-    (tmp_path / "bad").mkdir()
-    (tmp_path / "bad" / "part.parquet").write_text("not a parquet file, made up for this test")
+    (tmp_path / "bad" / "emails").mkdir(parents=True)
+    (tmp_path / "bad" / "emails" / "part.parquet").write_text("not a parquet file, made up for this test")
     with pytest.raises(Exception):
         stream.appended_rows(spark, str(tmp_path / "bad")).count()
