@@ -35,7 +35,7 @@ END = (zlib.crc32(b"end of text") << 8) | 255
 BITS = 12  # hashed features of each kind: 4096
 KINDS = 3
 FREQUENT = 100_000  # words whose counts all tasks hold; the counts of rarer words are joined
-REMEMBERED = 1_000_000
+REMEMBERED = 150_000  # words whose codes a Python worker keeps: the first ones, most of them frequent
 ROUNDS = 2
 STEP = 1024  # tokens of a gradient step
 RATE = 1.0
@@ -171,6 +171,24 @@ def count_words(coded: DataFrame) -> DataFrame:
     return coded.select("codes").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("count"))
 
 
+def frequent_words(words: DataFrame, most: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and counts of the most frequent words, in order, no more than ``most``.
+
+    Counts fall into a few hundred steps; only the words of the highest steps
+    that fit leave the executors.
+    """
+    step, room, least = F.floor(F.log2("count") * 8), most, None
+    for row in words.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("step")).collect():
+        room -= row.n
+        if room < 0:
+            break
+        least = row.step
+    if least is None:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    found = words.filter(step >= least).toPandas().sort_values(["count", "code"], ascending=[False, True])
+    return found["code"].to_numpy(np.int64), found["count"].to_numpy(np.int64)
+
+
 def train(coded: DataFrame, top: np.ndarray, rounds: int = ROUNDS) -> Model:
     """The class model; the weights of all tasks are averaged on the executors, by how much each task read."""
     weights = None
@@ -221,8 +239,7 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) ->
     coded = stored(encode(texts), "word-codes")
     learned = coded.filter(~F.col("held_out"))
     words = count_words(learned).checkpoint()
-    frequent = words.orderBy(F.desc("count"), "code").limit(FREQUENT).toPandas()
-    codes, counts = frequent["code"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64)
+    codes, counts = frequent_words(words)
     top = codes[codes != END][:TOP]
     model = train(learned, top)
 

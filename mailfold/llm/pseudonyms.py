@@ -1,11 +1,13 @@
 """Format-preserving pseudonyms for personal numbers, dates and addresses.
 
-Payment card numbers, phone numbers, network addresses, dates and mail
-addresses are found by pattern, validated (check digit, ranges, calendar), and
-replaced through a keyed Feistel permutation of all values of their format.
-A value therefore always has the same pseudonym under one key, equal values
-stay linked across documents, different values stay different, and a
-replaced card number still has a valid check digit, a date is still a date.
+Payment card and bank account numbers, social security numbers, phone numbers,
+network addresses, dates and mail addresses are found by pattern, validated
+(check digits, ranges, calendar), and replaced through a keyed Feistel
+permutation of all values of their format.  A value therefore always has the same
+pseudonym under one key, equal values stay linked across documents, different
+values stay different, and a replaced card number still has a valid check digit, a
+date is still a date.  The one exception are dates such as 25/03/1990: they are
+read day first only where no month comes first, so that two of them may meet.
 All of it is DataFrame expressions.
 """
 
@@ -21,9 +23,14 @@ ROUNDS = 8
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]{1,64}@(?:[A-Za-z0-9\-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .\-]?\(?[0-9]{2,4}\)?(?:[ .\-]?[0-9]{2,4}){2,4}(?![0-9])",
-    "card": r"(?<![0-9])[0-9](?:[ \-]?[0-9]){12,18}(?![0-9])",
-    "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9\-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9\-])",
+    "numeric date": r"(?<![0-9/.])[0-9]{2}(?:/[0-9]{2}/|\.[0-9]{2}\.)[0-9]{4}(?![0-9]|[/.][0-9])",
+    "social security": r"(?<![0-9\-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9\-])",
+    "national phone": r"(?<![0-9\-])(?:\([0-9]{3}\) ?|[0-9]{3}[\-.])[0-9]{3}[\-.][0-9]{4}(?![0-9\-])",
+    "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    # Groups of four and a rest, of 4-6-5 and 4-6-4, or no groups.
+    "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ \-][0-9]{4}){3}(?:[ \-][0-9]{1,3})?|[0-9]{4}[ \-][0-9]{6}[ \-][0-9]{4,5})(?![0-9])",
+    "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -83,10 +90,10 @@ def _luhn_sum(digits: Column, doubled_last: bool) -> Column:
     return F.aggregate(each, F.lit(0), lambda a, x: a + x)
 
 
-def _spread(digits: Column, shape: Column) -> Column:
-    """The digits in the places of the digits of ``shape``."""
+def _spread(digits: Column, shape: Column, kind: str = "[0-9]") -> Column:
+    """The digits in the places of the digits (or characters of another kind) of ``shape``."""
     def place(state, char):
-        is_digit = char.between("0", "9")
+        is_digit = char.rlike(kind)
         return F.struct(F.concat(state["out"], F.when(is_digit, F.substr(digits, state["n"], F.lit(1))).otherwise(char)).alias("out"),
                         (state["n"] + F.when(is_digit, 1).otherwise(0)).alias("n"))
     return F.aggregate(F.split(shape, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("n")), place, lambda s: s["out"])
@@ -107,10 +114,43 @@ def address_pseudonym(value: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda p: p < 256), F.concat_ws(".", *octets)).otherwise(value)
 
 
-def date_pseudonym(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")).cast("long")
-    new = F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(day, DAYS, key, "date").cast("int"))
-    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), new.cast("string")).otherwise(value)
+def date_pseudonym(value: Column, key: str, *formats: str) -> Column:
+    """Another date in the first of the formats that reads the value."""
+    out = value
+    for form in reversed(formats):
+        day = F.datediff(F.try_to_date(value, form), F.lit(FIRST_DAY).cast("date")).cast("long")
+        new = F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(day, DAYS, key, "date").cast("int"))
+        out = F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(new, form)).otherwise(out)
+    return out
+
+
+def social_pseudonym(value: Column, key: str) -> Column:
+    """Areas 001 to 899 without 666, groups from 01 and serial numbers from 0001 are in use."""
+    area, group, serial = (F.substr(value, F.lit(at), F.lit(n)).cast("long") for at, n in ((1, 3), (5, 2), (8, 4)))
+    used = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    number = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1) * 9999 + serial - 1
+    new = permute_number(number, (898 * 99, 9999), key, "social security")
+    place = F.floor(new / (99 * 9999))
+    parts = [(place + F.when(place >= 665, 2).otherwise(1), 3), (F.floor(new / 9999) % 99 + 1, 2), (new % 9999 + 1, 4)]
+    return F.when(used, F.concat_ws("-", *(F.lpad(p.cast("string"), n, "0") for p, n in parts))).otherwise(value)
+
+
+def _remainder(text: Column) -> Column:
+    """Account text as a number (A is 10, Z is 35), modulo 97."""
+    def step(rest, char):
+        digit = F.instr(F.lit(DIGITS + UPPER), char) - 1
+        return (rest * F.when(digit > 9, 100).otherwise(10) + digit) % 97
+    return F.aggregate(F.split(text, ""), F.lit(0), step)
+
+
+def account_pseudonym(value: Column, key: str) -> Column:
+    """The country stays, and so do the kinds of all characters; the check digits are worked out anew."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    country, rest = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5))
+    new = permute_text(rest, key, "account")
+    check = F.lpad((98 - _remainder(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+    valid = _remainder(F.concat(rest, F.substr(plain, F.lit(1), F.lit(4)))) == 1
+    return F.when(valid, _spread(F.concat(country, check, new), value, "[A-Z0-9]")).otherwise(value)
 
 
 def phone_pseudonym(value: Column, key: str) -> Column:
@@ -129,7 +169,12 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; values that fail validation stay as they are."""
     return (F.when(value.contains("@"), email_pseudonym(value, key))
             .when(value.startswith("+"), phone_pseudonym(value, key))
-            .when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), date_pseudonym(value, key))
+            .when(value.rlike("^[A-Z]"), account_pseudonym(value, key))
+            .when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), date_pseudonym(value, key, "yyyy-MM-dd"))
+            .when(value.rlike("^[0-9]{2}/[0-9]{2}/"), date_pseudonym(value, key, "MM/dd/yyyy", "dd/MM/yyyy"))
+            .when(value.rlike("^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$"), date_pseudonym(value, key, "dd.MM.yyyy"))
+            .when(value.rlike("^[0-9]{3}-[0-9]{2}-"), social_pseudonym(value, key))
+            .when(value.rlike("^[(]|^[0-9]{3}[-.][0-9]{3}[-.][0-9]{4}$"), permute_text(value, key, "phone"))
             .when(value.contains("."), address_pseudonym(value, key))
             .otherwise(card_pseudonym(value, key)))
 

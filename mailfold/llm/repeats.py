@@ -166,14 +166,19 @@ def _joined(row, start, stop):
 
 
 def _edge_windows(marked: DataFrame) -> DataFrame:
-    """Spans known as repeats (no window), and the windows still to be compared."""
-    schema = "doc_id long, version long, start long, size long, sample long, window long"
+    """Spans known as repeats (no window), and the windows still to be compared.
+
+    Most of the job's disk goes to these rows, so they are kept short: ``place`` holds
+    version and start, and of the sample 24 bits, which with the window's own 64 tell windows apart.
+    """
+    schema = "size long, sample long, window long, place long, doc_id long"
     names = [c.split()[0] for c in schema.split(", ")]
 
     def table(doc, version, start, stop, sample=None, window=None):
         if window is None:  # nothing to meet: spread evenly
             sample, window = version + start * 0x9E3779B97F4A7, pa.nulls(len(doc), pa.int64())
-        return pa.RecordBatch.from_arrays([*map(pa.array, (doc, version, start, stop - start, sample)), pa.array(window)], names=names)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(stop - start), pa.array(sample), pa.array(window), pa.array(version << 32 | start), pa.array(doc)], names=names)
 
     def settled(held):
         doc, version, start, sample, window = (np.concatenate(c) for c in zip(*held))
@@ -181,7 +186,7 @@ def _edge_windows(marked: DataFrame) -> DataFrame:
         order = np.lexsort((doc, window, sample))
         again = np.zeros(len(doc), bool)
         again[order] = _groups(sample[order], window[order], doc[order])[0]
-        yield table(*(c[~again] for c in (doc, version, start, start + LENGTH, sample, window)))
+        yield table(*(c[~again] for c in (doc, version, start, start + LENGTH, sample & 0xFFFFFF, window)))
         doc, version, start, row = (c[again] for c in (doc, version, start, row))
         a, b = _joined(row, start, start + LENGTH)
         yield table(doc[a], version[a], start[a], start[b] + LENGTH)
@@ -212,10 +217,15 @@ def _edge_windows(marked: DataFrame) -> DataFrame:
     return marked.select("doc_id", "version", "text", "repeated", "mixed").mapInArrow(run, schema)
 
 
+def _version():
+    """Tells different texts of one doc_id apart."""
+    return F.shiftrightunsigned(F.xxhash64("text"), 32)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, version (of the text) and the spans (start, stop) to remove, for documents that have any."""
     texts = docs.filter("doc_id is not null").select("doc_id", text_bytes().alias("text"))
-    texts = texts.withColumn("version", F.xxhash64("text")).filter(F.length("text") >= LENGTH)
+    texts = texts.withColumn("version", _version()).filter(F.length("text") >= LENGTH)
     regions = _region_rows(texts).repartition("sample").sortWithinPartitions("sample", "content", "doc_id")
     flags = (_settle_sorted(regions).groupBy("doc_id")
              .agg(*(F.collect_list(F.when(F.col("state") == state, F.col("content"))).alias(name)
@@ -223,7 +233,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     first = F.first("doc_id").over(Window.partitionBy("sample", "window").orderBy("doc_id"))
     spans = (_edge_windows(texts.join(stored(flags, "repeated-regions"), "doc_id")).withColumn("_first", first)
              .filter("window is null or _first < doc_id")
-             .select("doc_id", "version", "start", (F.col("start") + F.col("size")).alias("stop")))
+             .select("doc_id", F.shiftrightunsigned("place", 32).alias("version"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("start"), "size")
+             .withColumn("stop", F.col("start") + F.col("size")))
     return stored(spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeats")
 
 
@@ -237,7 +248,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     are read.
     """
     spans = repeated_spans(docs)
-    texts = docs.select("doc_id", text_bytes().alias("text")).withColumn("version", F.xxhash64("text"))
+    texts = docs.select("doc_id", text_bytes().alias("text")).withColumn("version", _version())
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
     def run(stream):

@@ -71,9 +71,9 @@ def band_keys(table: np.ndarray) -> np.ndarray:
     return np.stack([band[:, a] * 3 + band[:, b] * 5 + i for i, (a, b) in enumerate(combinations(range(BANDS), 2))], 1)
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint (long) of every document row; a NULL text counts as empty."""
-    return map_texts(docs, lambda: lambda text: (fingerprint(text, shingle),), "fingerprint long")
+def fingerprints(docs: DataFrame, shingle: int = 3, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The kept columns and fingerprint (long) of every document row; a NULL text counts as empty."""
+    return map_texts(docs, lambda: lambda text: (fingerprint(text, shingle),), "fingerprint long", keep)
 
 
 def _bucket_keys(prints: DataFrame) -> DataFrame:
@@ -163,15 +163,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The documents without near-copies: each group keeps its member of smallest doc_id.
+    """The documents without near-copies: of each group one row stays, one of its smallest doc_id.
 
-    All columns are returned as they are.  Rows that repeat one doc_id are one
-    document, of which one row stays; rows without a doc_id stay.
+    All columns are returned as they are.  Groups are made of texts, not of ids, so
+    unrelated texts that share a doc_id all stay; of different texts in one group with
+    the same smallest doc_id a hash chooses.  Rows without a doc_id stay.
     """
-    labels = near_duplicates(docs, shingle)
-    keepers = (labels.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-               .withColumnRenamed("doc_id", "_keeper"))
-    rows = docs.select(F.col("doc_id").alias("_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
-    named = (rows.filter(F.col("_id").isNotNull()).join(keepers, F.col("_id") == F.col("_keeper"), "left_semi")
-             .groupBy("_id").agg(F.min_by("_row", F.xxhash64("_row.text")).alias("_row")))
-    return named.select("_row.*").unionByName(rows.filter(F.col("_id").isNull()).select("_row.*"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    texts = docs.filter("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("version"))
+    prints = fingerprints(texts, shingle, ("doc_id", "version")).checkpoint()
+    classes = prints.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "version")).alias("_first")).checkpoint()
+    groups = component_of(fingerprint_links(classes)).withColumnRenamed("node", "fingerprint")
+    keepers = (classes.join(groups, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint"))
+               .agg(F.min("_first").alias("_first")).select("_first.*"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), row)
+    kept = rows.join(keepers, ["doc_id", "version"], "left_semi").groupBy("doc_id", "version").agg(F.first("_row").alias("_row"))
+    return kept.select("_row.*").unionByName(rows.filter("doc_id is null").select("_row.*"))

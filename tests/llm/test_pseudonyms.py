@@ -40,6 +40,38 @@ def test_values_keep_their_format_and_stay_linked(spark):
     assert texts(spark, [line], key="other") != [one]
 
 
+def iban_ok(value):
+    plain = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_values_beside_other_numbers_are_found(spark):
+    one, two, three = texts(spark, [f"{CARD} 12", f"{BORN} 1990-01-01", f"{BORN} 12345"])
+    assert luhn(one[:16]) and one[:16] != CARD and one[16:] == " 12"
+    assert all(map(dt.date.fromisoformat, two.split())) and BORN not in two and "1990-01-01" not in two
+    assert BORN not in three and three.endswith(" 12345")
+
+
+def test_more_formats(spark):
+    # Invented values: two account numbers with valid check digits, security and phone numbers, dates.
+    values = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "123-45-6789", "(555) 123-4567", "555-123-4567",
+              "12/03/1985", "25/03/1985", "25.03.1985"]
+    new = texts(spark, [f"<{v}>" for v in values])
+    assert all(n[1:-1] != v for v, n in zip(values, new))
+    shape = lambda text: re.sub("[A-Z]", "A", re.sub("[0-9]", "9", text))
+    assert [shape(n) for n in new] == [shape(f"<{v}>") for v in values]
+    assert iban_ok(new[0][1:-1]) and iban_ok(new[1][1:-1]) and new[0].startswith("<GB") and new[1].startswith("<DE")
+    dt.datetime.strptime(new[5], "<%m/%d/%Y>"), dt.datetime.strptime(new[6], "<%d/%m/%Y>"), dt.datetime.strptime(new[7], "<%d.%m.%Y>")
+    assert texts(spark, ["666-12-1234 000-11-1111", "GB83 WEST 1234 5698 7654 32", "31.02.2020"]) == [
+        "666-12-1234 000-11-1111", "GB83 WEST 1234 5698 7654 32", "31.02.2020"]
+
+
+def test_security_numbers_are_permuted(spark):
+    number = F.concat_ws("-", F.lpad((F.col("id") % 4 + 664).cast("string"), 3, "0"), F.lit("01"), F.lpad((F.col("id") + 1).cast("string"), 4, "0"))
+    rows = spark.range(2000).filter("id % 4 != 2").select(number.alias("a"), pseudonyms.social_pseudonym(number, "k").alias("b")).collect()
+    assert len({r.b for r in rows}) == len(rows) and all(re.fullmatch(r"(?!666|000|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", r.b) for r in rows)
+
+
 def test_invalid_values_and_other_text_stay(spark):
     same = ["no 4539578763621487 here", "at 300.1.2.3 or 1.2.3.4.5", "on 2023-02-30", "version 1.2.3", "", None,
             "x" * 50000, "1" * 40, "a@b", "é ñ | € 😀\n\ttab"]

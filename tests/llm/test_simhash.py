@@ -82,3 +82,12 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(i for i in ids if i is not None) == sorted(groups)
     assert ids.count(None) == 1
     assert kept.schema.simpleString() == docs.schema.simpleString()
+
+
+def test_unrelated_texts_of_one_id_stay(spark):
+    rng = random.Random(11)
+    texts = [" ".join(str(rng.random()) for _ in range(40)) for _ in range(10)]
+    rows = [(7 if i < 5 else i, t) for i, t in enumerate(texts)] + [(3, texts[0]), (7, texts[1]), (9, None), (9, "")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text or "" for r in kept) == sorted([*texts, ""])
+    assert [r.doc_id for r in kept if r.text == texts[0]] == [3]
