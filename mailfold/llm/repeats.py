@@ -180,39 +180,43 @@ def _edge_windows(marked: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [pa.array(stop - start), pa.array(sample), pa.array(window), pa.array(version << 32 | start), pa.array(doc)], names=names)
 
-    def settled(held):
+    def settled(held, spans):
+        yield table(*(np.concatenate(c) for c in zip(*spans)))
         doc, version, start, sample, window = (np.concatenate(c) for c in zip(*held))
         row = np.repeat(np.arange(len(held)), [len(h[0]) for h in held])
-        order = np.lexsort((doc, window, sample))
         again = np.zeros(len(doc), bool)
-        again[order] = _groups(sample[order], window[order], doc[order])[0]
+        if len(doc):
+            order = np.argsort(window ^ sample * 0x9E3779B97F4A7)
+            s, w, d = sample[order], window[order], doc[order]
+            new = np.concatenate([[True], (s[1:] != s[:-1]) | (w[1:] != w[:-1])])
+            again[order] = np.minimum.reduceat(d, np.flatnonzero(new))[np.cumsum(new) - 1] < d
         yield table(*(c[~again] for c in (doc, version, start, start + LENGTH, sample & 0xFFFFFF, window)))
         doc, version, start, row = (c[again] for c in (doc, version, start, row))
         a, b = _joined(row, start, start + LENGTH)
         yield table(doc[a], version[a], start[a], start[b] + LENGTH)
 
     def run(stream):
-        held, size = [], 0
+        held, spans, size = [], [], 0
         for batch in stream:
             for doc_id, version, text, repeated, mixed in zip(*(batch.column(k) for k in range(5))):
+                doc_id, version = doc_id.as_py(), version.as_py()
                 repeated, mixed = (np.array(c.values, np.int64) for c in (repeated, mixed))
                 for at, hashes, first, last, sample, content in _blocks(text.as_py()):
                     whole = np.isin(content, repeated)
                     part = np.isin(content, mixed) & ~whole
                     start, stop = first[whole] + at, last[whole] + at + LENGTH
                     a, b = _joined(np.zeros(len(start)), start, stop)
-                    fill = lambda value, n: np.full(n, value.as_py(), np.int64)
-                    yield table(fill(doc_id, len(a)), fill(version, len(a)), start[a], stop[b])
+                    spans.append((np.full(len(a), doc_id), np.full(len(a), version), start[a], stop[b]))
                     sizes = (last - first + 1)[part]
                     i = np.arange(sizes.sum()) + np.repeat(first[part] - np.cumsum(sizes) + sizes, sizes)
                     window = _mixed(hashes[i], hashes[i + GRAM], hashes[i + LENGTH - GRAM])
-                    held.append((fill(doc_id, len(i)), fill(version, len(i)), i + at, np.repeat(sample[part], sizes), window))
-                    size += len(i)
+                    held.append((np.full(len(i), doc_id), np.full(len(i), version), i + at, np.repeat(sample[part], sizes), window))
+                    size += len(i) + len(a)
                 if size >= RUN:
-                    yield from settled(held)
-                    held, size = [], 0
+                    yield from settled(held, spans)
+                    held, spans, size = [], [], 0
         if held:
-            yield from settled(held)
+            yield from settled(held, spans)
 
     return marked.select("doc_id", "version", "text", "repeated", "mixed").mapInArrow(run, schema)
 
@@ -230,7 +234,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     flags = (_settle_sorted(regions).groupBy("doc_id")
              .agg(*(F.collect_list(F.when(F.col("state") == state, F.col("content"))).alias(name)
                     for state, name in ((REPEATED, "repeated"), (MIXED, "mixed")))))
-    first = F.first("doc_id").over(Window.partitionBy("sample", "window").orderBy("doc_id"))
+    first = F.first("doc_id").over(Window.partitionBy("window", "sample").orderBy("doc_id"))
     spans = (_edge_windows(texts.join(stored(flags, "repeated-regions"), "doc_id")).withColumn("_first", first)
              .filter("window is null or _first < doc_id")
              .select("doc_id", F.shiftrightunsigned("place", 32).alias("version"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("start"), "size")
