@@ -23,6 +23,7 @@ document and one run of regions.
 from __future__ import annotations
 
 import hashlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -86,15 +87,21 @@ def _groups(sample: np.ndarray, content: np.ndarray, doc: np.ndarray):
     return doc[starts][np.cumsum(new) - 1] < doc, starts
 
 
-def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Maximal runs covered by the spans; spans that touch are one run."""
-    out: list[list[int]] = []
-    for a, b in sorted(spans):
-        if out and a <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], b)
-        else:
-            out.append([a, b])
-    return [(a, b) for a, b in out]
+def merged_spans(spans: pa.ListArray) -> tuple[list[int], list[list[int]]]:
+    """For lists of (start, stop): how many maximal runs each list covers, and the edges of all runs in turn.
+
+    Spans that touch are one run.
+    """
+    counts = spans.value_lengths().fill_null(0).to_numpy()
+    start, stop = (c.to_numpy(zero_copy_only=False) for c in spans.flatten().flatten())
+    row = np.repeat(np.arange(len(counts)), counts)
+    start, stop = row << 32 | start, row << 32 | stop  # lists lie behind each other
+    order = np.argsort(start)
+    start, reach = start[order], np.maximum.accumulate(stop[order])
+    new = np.flatnonzero(np.concatenate([[True], start[1:] > reach[:-1]])[:len(start)])
+    ends = np.concatenate([new[1:] - 1, [len(start) - 1]])[:len(new)]
+    runs = np.bincount(start[new] >> 32, minlength=len(counts))
+    return runs.tolist(), np.stack([start[new] & 0xFFFFFFFF, reach[ends] & 0xFFFFFFFF], 1).tolist()
 
 
 def _settle_regions(doc, sample, content):
@@ -103,7 +110,10 @@ def _settle_regions(doc, sample, content):
     Among three different regions with one sample, the middle one is known to
     be mixed; the outer two go on, to tell other tasks of each other.
     """
-    order = np.lexsort((doc, content, sample))
+    if (doc[1:] < doc[:-1]).any():
+        order = np.argsort(doc, kind="stable")
+        doc, sample, content = doc[order], sample[order], content[order]
+    order = np.lexsort((content, sample))  # equal regions stay in the order of documents
     doc, sample, content = doc[order], sample[order], content[order]
     again, starts = _groups(sample, content, doc)
     same = np.concatenate([[False], sample[starts[1:]] == sample[starts[:-1]], [False]])
@@ -257,12 +267,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def run(stream):
         for batch in stream:
-            rows = []
-            for doc_id, text, found in zip(*(c.to_pylist() for c in batch.columns)):
-                cuts = merge_spans([(s["start"], s["stop"]) for s in found or ()])
-                edges = [0, *(x for cut in cuts for x in cut), len(text)]
+            rows, at = [], 0
+            runs, cuts = merged_spans(batch.column(2))
+            for doc_id, text, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), runs):
+                edges = [0, *chain.from_iterable(cuts[at:at + n]), len(text)]
+                at += n
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((doc_id, kept, len(text), len(text) - len(kept), len(cuts), hashlib.sha256(kept).hexdigest()))
+                rows.append((doc_id, kept, len(text), len(text) - len(kept), n, hashlib.sha256(kept).hexdigest()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 6, types)], names=[c.split()[0] for c in schema.split(", ")])
 
