@@ -199,3 +199,12 @@ PERCENT_OFF = r"\d+%\s*off"
 DOLLAR_AMOUNT = r"\$\d+"
 CALL_TO_ACTION = r"(shop|buy|order)\s+(now|today)"
 HTML_TAG = r"<[^>]+>"
+
+# The looser marketing profiles: further terms, terms of urgency that one of them leaves out, and
+# phrases that settle its verdict.
+LOOSE_KEYWORDS = ("new arrival", "collection", "trending")
+PRESSURE_KEYWORDS = ("don't miss", "act now", "expires")
+SUBSCRIPTION_PHRASES = ("confirm your subscription", "welcome to", "thank you for signing up", "newsletter", "email marketing",
+                        "promotional emails", "marketing emails")
+MEETING_PHRASES = ("need to meet for an important discussion", "quick question", "following up", "touching base", "brief call",
+                   "coffee chat")

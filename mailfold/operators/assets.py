@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +38,17 @@ def expired_assets(assets: DataFrame, as_of, days: int = 90) -> DataFrame:
     """Assets created before the retention cut-off; nothing is deleted."""
     return (assets.filter(F.col("created") < classify.since(as_of, days))
             .select("name", "size", "created"))
+
+
+def reconcile_screenshots(assets: DataFrame, *annotations: DataFrame) -> DataFrame:
+    """Per file name: ``used`` (stored and referred to), ``orphan`` (no reference) or ``missing`` (not stored).
+
+    References are the ``screenshot_path`` values of all annotation tables, counted per
+    path before they meet the files.  Nothing is deleted.
+    """
+    paths = reduce(DataFrame.unionByName, (a.select(F.col("screenshot_path").alias("name")) for a in annotations))
+    counts = paths.filter("name != ''").groupBy("name").agg(F.count(F.lit(1)).alias("annotations"))
+    files = assets.select("name", "size", "created", F.lit(True).alias("_stored"))
+    state = (F.when(F.col("_stored").isNull(), "missing").when(F.col("annotations").isNull(), "orphan").otherwise("used"))
+    return files.join(counts, "name", "full_outer").select(
+        "name", state.alias("state"), "size", "created", F.coalesce("annotations", F.lit(0)).cast("long").alias("annotations"))

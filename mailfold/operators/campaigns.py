@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from functools import reduce
 from typing import Iterable, Sequence
 
 import pandas as pd
@@ -260,11 +261,23 @@ def domain_store_map(domains: DataFrame, stores: DataFrame) -> DataFrame:
             .select("sender_domain", F.col("_m.store_id").alias("store_id")))
 
 
+def newest_campaign(analyses: DataFrame, emails: DataFrame) -> str | None:
+    """The id of the campaign received last, found from ids and dates alone."""
+    shown = analyses.filter(F.col("screenshot_url").isNotNull()).select("email_id").distinct()
+    latest = F.max(F.struct("processed_at", "sender_email", "sender_domain", "subject", "date_received")).alias("_e")
+    dated = emails.join(shown, "email_id", "left_semi").groupBy("email_id").agg(latest)
+    row = (shown.join(dated, "email_id", "left").orderBy(F.col("_e.date_received").desc_nulls_last(), "email_id")
+           .select("email_id").first())
+    return row and row.email_id
+
+
 def build_campaign_mart(analyses: DataFrame, emails: DataFrame, stores: DataFrame, as_of) -> DataFrame:
     """One campaign row per annotated email id.
 
     Emails are narrowed to the header columns and reduced to the latest row
-    per id before the join; stores are resolved once per distinct domain.
+    per id; stores are resolved once per distinct domain and joined to those
+    headers.  Annotations, the wide part, are joined last and by ``email_id``,
+    by which they are grouped already.
     """
     chosen = latest_analyses(analyses)
     headers = (emails.select("email_id", "sender_email", "sender_domain", "subject", "date_received",
@@ -276,12 +289,10 @@ def build_campaign_mart(analyses: DataFrame, emails: DataFrame, stores: DataFram
                    .agg(F.max(F.struct("processed_at", "sender_email", "sender_domain", "subject",
                                        "date_received")).alias("_e"))
                    .select("email_id", "_e.sender_email", "_e.sender_domain", "_e.subject", "_e.date_received"))
-    joined = chosen.join(latest_mail, "email_id", "left")
-    owners = domain_store_map(latest_mail, stores)
     store_cols = stores.select("store_id", "merchant_name",
                                F.col("estimated_sales_yearly").alias("estimated_revenue"))
-    joined = (joined.join(owners, "sender_domain", "left")
-              .join(store_cols, "store_id", "left"))
+    owners = domain_store_map(latest_mail, stores).join(store_cols, "store_id", "left")
+    joined = chosen.join(latest_mail.join(owners, "sender_domain", "left"), "email_id", "left")
     v = parse_stored_json(F.col("gpt_analysis"))
     stamp = F.lit(as_of).cast("timestamp")
     return joined.select(
@@ -426,9 +437,33 @@ def campaign_page(mart: DataFrame, as_of, brand: str | None = None, theme: str |
                        "screenshot_url")
 
 
-def campaign_detail(mart: DataFrame, stores: DataFrame, email_ids: DataFrame) -> DataFrame:
-    """The campaign rows of ``email_ids`` with their store's description and location."""
-    picked = mart.join(email_ids.select("email_id").distinct(), "email_id", "left_semi")
+def warehouse_search(mart: DataFrame, as_of, search: str | None = None, brand: str | None = None, theme: str | None = None,
+                     level: str | None = None, date_range: str | None = None) -> DataFrame:
+    """Every campaign that fits all given filters, which ignore case and never match NULL.
+
+    ``search`` is looked for in domain, subject, brand, store id and theme, where ``%``
+    stands for any text and ``_`` for any character.  ``All ...`` switches a filter off.
+    """
+    rows = mart
+    if search:
+        pattern = f"%{search}%"
+        fields = ("sender_domain", "subject", "brand", "store_id", "campaign_theme")
+        rows = rows.filter(reduce(Column.__or__, (F.coalesce(F.ilike(c, F.lit(pattern)), F.lit(False)) for c in fields)))
+    for value, every, fields in ((brand, "All Brands", ("sender_domain", "brand", "store_id")),
+                                 (theme, "All Themes", ("campaign_theme",)), (level, "All Levels", ("design_level",))):
+        if value and value != every:
+            rows = rows.filter(reduce(Column.__or__, (F.coalesce(F.lower(c) == value.lower(), F.lit(False)) for c in fields)))
+    now, received = F.lit(as_of).cast("timestamp"), F.col("date_received")
+    if date_range in ("Last 7 days", "Last 30 days"):
+        rows = rows.filter(received >= now - F.expr(f"INTERVAL {date_range.split()[1]} DAYS"))
+    elif date_range == "This Year":
+        rows = rows.filter(F.year(received) == F.year(now))
+    return rows.select("email_id", "brand", "store_id", "sender_domain", "subject", "date_received", "campaign_theme",
+                       "design_level", "screenshot_url")
+
+
+def campaign_detail(picked: DataFrame, stores: DataFrame) -> DataFrame:
+    """Campaign rows with their store's description and location."""
     detail = stores.select(
         "store_id", "merchant_name",
         F.when(_blank(F.col("description")), F.col("about_us")).otherwise(F.col("description")).alias("description"),
@@ -444,12 +479,9 @@ def campaign_detail(mart: DataFrame, stores: DataFrame, email_ids: DataFrame) ->
 def campaign_facets(mart: DataFrame) -> DataFrame:
     """Filter choices: each facet's ``All ...`` entry at 0, then distinct values in code-point order."""
     spark = mart.sparkSession
-    parts = []
-    for facet, column, label in (("brand", "brand", "All Brands"), ("theme", "campaign_theme", "All Themes"),
-                                 ("level", "design_level", "All Levels")):
-        parts.append(mart.select(F.lit(facet).alias("facet"), F.col(column).alias("value"))
-                     .filter(F.col("value").isNotNull() & (F.col("value") != "")))
-    values = parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+    choices = F.array(*(F.struct(F.lit(facet).alias("facet"), F.col(column).alias("value"))
+                        for facet, column in (("brand", "brand"), ("theme", "campaign_theme"), ("level", "design_level"))))
+    values = mart.select(F.inline(choices)).filter("value != ''").distinct()
     ranked = global_row_number(values, [F.col("facet"), F.col("value")], "_g")
     firsts = ranked.groupBy("facet").agg(F.min("_g").alias("_start"))
     positioned = (ranked.join(F.broadcast(firsts), "facet")

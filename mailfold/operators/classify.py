@@ -121,6 +121,31 @@ def score_marketing(emails: DataFrame) -> DataFrame:
                          ((score >= 3) & (or_empty("html_content") != "")).alias("is_marketing"))
 
 
+def compare_marketing_profiles(emails: DataFrame) -> DataFrame:
+    """Each message's score and verdict under the standard profile and three looser ones, which need no HTML."""
+    text, html, sender = F.col("text_content"), F.col("html_content"), F.col("sender_email")
+    standard = marketing_score(text, html, sender)
+    content, lsender = F.lower(_body(text, html)), lower_text(sender)
+    tags = F.regexp_count(_body(text, html), F.lit(rules.HTML_TAG))
+    unsubscribe = F.instr(content, "unsubscribe") > 0
+
+    def loosened(terms, unsubscribe_bonus, tag_bonus):
+        return (count_terms(content, terms) + count_terms(lsender, (*rules.MARKETING_SENDER_PATTERNS, "info@", "news@"), 2)
+                + F.when(unsubscribe, unsubscribe_bonus).otherwise(0) + tag_bonus
+                + F.when(contains_any(lsender, ("noreply", "no-reply")), 3).otherwise(0))
+
+    wide = (*rules.MARKETING_KEYWORDS, *rules.LOOSE_KEYWORDS)
+    relaxed = loosened([t for t in wide if t not in rules.PRESSURE_KEYWORDS], 4, F.when(tags > 20, 1).otherwise(0))
+    relaxed = relaxed + F.when(contains_any(content, rules.SUBSCRIPTION_PHRASES), 3).otherwise(0)
+    relaxed = F.when(contains_any(content, rules.MEETING_PHRASES), 0).otherwise(relaxed)
+    loose = loosened((*wide, "bestseller", "clearance"), 3, F.lit(0))
+    broad = loose + F.when(tags > 30, 2).otherwise(0)
+    scores = {"standard": standard, "relaxed": relaxed, "broad": broad, "loose": loose}
+    passed = {"standard": (standard >= 3) & (or_empty(html) != ""), "relaxed": relaxed >= 1, "broad": broad >= 2, "loose": loose >= 1}
+    return emails.select("email_id", *(c.cast("long").alias(f"{n}_score") for n, c in scores.items()),
+                         *(c.alias(f"is_{n}") for n, c in passed.items()))
+
+
 def score_promotion(emails: DataFrame, own_terms: Sequence[str] = ()) -> DataFrame:
     """Promotion and brand-footer evidence in the body; ``passes`` for clear promotions.
 

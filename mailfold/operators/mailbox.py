@@ -191,3 +191,22 @@ def sender_domain_history(emails: DataFrame) -> DataFrame:
     return (weekly.join(span, "sender_domain")
             .select("sender_domain", "week_start", "messages", "mailboxes", "first_mail", "last_mail",
                     status.alias("status")))
+
+
+PLACES = {"inbox": ("inbox",), "promotions": ("promotions",), "spam": ("spam", "junk", "junk e-mail", "bulk", "bulk mail")}
+UNPLACED = ("drafts", "sent", "trash", "deleted", "outbox", "archive")
+
+
+def inbox_placement(decoded: DataFrame) -> DataFrame:
+    """Per sender domain, how many messages lie in inbox, promotions, spam and other folders, and the share in spam.
+
+    Replayed rows of one message count once; a message filed in two folders counts in each.
+    """
+    folder = F.lower(F.substring_index("folder", "/", -1))
+    rows = (decoded.filter(F.col("sender_domain").isNotNull()).select("mailbox_email", "folder", "seq", "sender_domain").distinct()
+            .withColumn("_folder", folder).filter(~F.col("_folder").isin(*UNPLACED)))
+    counts = {place: F.count_if(F.col("_folder").isin(*names)) for place, names in PLACES.items()}
+    every = F.count(F.lit(1))
+    return rows.groupBy("sender_domain").agg(
+        every.alias("messages"), F.countDistinct("mailbox_email").alias("mailboxes"), *(c.alias(p) for p, c in counts.items()),
+        (every - sum(counts.values())).alias("other"), (counts["spam"] / every).alias("spam_share"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import brands, campaigns, deals, serving, stores
+from ..operators import assets, brands, campaigns, deals, serving, stores
 from ..sources import sinks
 from ..sources.tables import Tables
 
@@ -71,17 +71,25 @@ def campaign_page(spark: SparkSession, base: str, as_of=AS_OF, brand=None, theme
                                    date_range, limit, offset)
 
 
+def warehouse_campaign_search(spark: SparkSession, base: str, as_of=AS_OF, search="sale", brand=None, theme=None, level=None,
+                              date_range=None) -> DataFrame:
+    """Every campaign matching a warehouse search, which looks at store ids too."""
+    return campaigns.warehouse_search(_mart(spark, base, as_of), as_of, search, brand, theme, level, date_range)
+
+
+def reconcile_screenshots(spark: SparkSession, base: str) -> DataFrame:
+    """Stored screenshots matched with the annotations that refer to them."""
+    t = Tables(spark, base)
+    return assets.reconcile_screenshots(t.assets, t.analyses, t.legacy_analyses)
+
+
 def campaign_detail(spark: SparkSession, base: str, email_id: str | None = None, as_of=AS_OF) -> DataFrame:
     """One campaign with its store's details; by default the newest campaign."""
     t = Tables(spark, base)
+    wanted = F.col("email_id") == (email_id or campaigns.newest_campaign(t.analyses, t.emails))  # reaches both scans
     catalogue = stores.flatten_stores(t.store_docs, columns=DETAIL_STORE_COLUMNS)
-    mart = campaigns.build_campaign_mart(t.analyses, t.emails, catalogue, as_of)
-    if email_id is None:
-        ids = (mart.orderBy(F.col("date_received").desc_nulls_last(), F.col("email_id")).limit(1)
-               .select("email_id"))
-    else:
-        ids = spark.createDataFrame([(email_id,)], "email_id string")
-    return campaigns.campaign_detail(mart, catalogue, ids)
+    mart = campaigns.build_campaign_mart(t.analyses.filter(wanted), t.emails.filter(wanted), catalogue, as_of)
+    return campaigns.campaign_detail(mart, catalogue)
 
 
 def campaign_facets(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:

@@ -93,3 +93,8 @@ def classify_link_intent(spark: SparkSession, base: str) -> DataFrame:
 def confirmation_links(spark: SparkSession, base: str, as_of=AS_OF, days: int = 30) -> DataFrame:
     """The confirm link of each recent confirmation message."""
     return links.confirmation_links(Tables(spark, base).emails, as_of, days)
+
+
+def compare_marketing_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Every message scored under all four marketing profiles, to see what a looser one lets in."""
+    return classify.compare_marketing_profiles(Tables(spark, base).emails)

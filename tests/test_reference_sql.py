@@ -99,6 +99,8 @@ QUERIES = {
     "store_funnel": coverage.store_funnel,
     "signup_mail_series": signups.signup_mail_series,
     "brand_benchmark": campaigns.brand_benchmark,
+    "reconcile_screenshots": campaigns.reconcile_screenshots,
+    "warehouse_campaign_search": campaigns.warehouse_campaign_search,
     "append_signups": signups.append_signups,
     "stream_attempt_throughput": streams.stream_attempt_throughput,
 }
