@@ -41,6 +41,12 @@ def domain_compare(c) -> Column:
     return F.regexp_replace(s, r"/+$", "")
 
 
+def domain_suffixes(host: Column) -> Column:
+    """A host and each of its parent domains, longest first."""
+    labels = F.split(host, r"\.")
+    return F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
+
+
 def domain_site(c) -> Column:
     """Site URL: the compare key without its path, prefixed ``https://``."""
     return F.concat(F.lit("https://"), F.regexp_replace(domain_compare(c), r"/.*$", ""))

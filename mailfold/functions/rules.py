@@ -62,6 +62,11 @@ ROLE_SENDERS = (
     "contact@", "welcome@", "shop@",
 )
 
+# What the retail census adds to the three lists above: a rejecting term, brand wording and a role.
+RETAIL_OUTREACH_TERMS = ("icloud.com",)
+RETAIL_BRAND_TERMS = ("clearance", "discount", "deal", "coupon", "promotion", "promo", "save")
+RETAIL_ROLE_SENDERS = ("marketing@",)
+
 # Warm-up tools, looked for in the sender.
 WARMUP_SENDER_TERMS = (
     "warmup", "warm-up", "emailwarmup", "mailwarm", "warmy", "lemwarm", "instantly.ai",

@@ -187,3 +187,18 @@ def brand_benchmark(mart: DataFrame) -> DataFrame:
             .join(F.broadcast(peers), "revenue_band")  # one row per band
             .select("store_id", "revenue_band", "campaigns", "avg_discount", "personalized_share", "peers",
                     "peer_campaigns", "peer_discount", "peer_personalized_share", "volume_rank"))
+
+
+def retail_brand_census(decoded: DataFrame, as_of, days: int = 30, own_terms=()) -> DataFrame:
+    """Genuine retail brands among recent mail, with their messages and the mailboxes reached.
+
+    ``decoded`` holds decoded messages; days are counted from midnight.  Replayed
+    rows of one message count once.
+    """
+    first_day = F.date_trunc("day", classify.since(as_of, days))
+    genuine = classify.retail_gate(F.col("from_header"), F.col("subject"), F.col("text_content"), F.col("html_content"), own_terms)
+    return (decoded.filter((F.col("date_received") >= first_day) & F.col("sender_domain").isNotNull() & genuine)
+            .select("mailbox_email", "folder", "seq", "sender_domain").distinct()
+            .groupBy("sender_domain")
+            .agg(F.count(F.lit(1)).alias("emails"), F.countDistinct("mailbox_email").alias("mailboxes"))
+            .select("sender_domain", display_brand(F.col("sender_domain")).alias("brand_name"), "emails", "mailboxes"))

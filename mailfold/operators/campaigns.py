@@ -512,3 +512,30 @@ def effective_campaigns(legacy: DataFrame, min_score: int = 7) -> DataFrame:
              .otherwise(stored)).cast("long")
     return (legacy.select("email_id", "brand_name", score.alias("score"))
             .filter(F.col("score") >= min_score))
+
+
+def campaign_calendar(mart: DataFrame, stores: DataFrame) -> DataFrame:
+    """Campaigns, brands and discounts per week, store category and theme, with totals.
+
+    NULL as category or theme stands for all of them.  A campaign counts in every
+    category of its store and once in the total.  Campaigns are first counted per
+    week, store, theme and sender; only these counts are repeated for each
+    category and total.
+    """
+    theme = F.when(_blank(F.col("campaign_theme")), "general").otherwise(F.col("campaign_theme"))
+    discount = stated_discount(F.col("discount_percent"))
+    counts = (mart.filter(F.col("date_received").isNotNull())
+              .groupBy(F.to_date(F.date_trunc("week", "date_received")).alias("week"), "store_id",
+                       theme.alias("_theme"), "sender_domain")
+              .agg(F.count(F.lit(1)).alias("_n"), F.sum(discount).alias("_discount"), F.count(discount).alias("_discounts")))
+    named = F.array_distinct(F.filter("categories", lambda c: c.isNotNull() & (c != "")))
+    categories = F.when(F.size(named) > 0, named).otherwise(F.array(F.lit("Uncategorised")))
+    everything = F.lit(None).cast("string")
+    rows = (counts.join(stores.select("store_id", "categories"), "store_id", "left")
+            .withColumn("category", F.explode(F.array_append(categories, everything)))
+            .withColumn("campaign_theme", F.explode(F.array("_theme", everything))))
+    cells = rows.groupBy("week", "category", "campaign_theme").agg(
+        F.sum("_n").alias("campaigns"), F.countDistinct("sender_domain").alias("brands"),
+        F.try_divide(F.sum("_discount"), F.sum("_discounts")).alias("avg_discount"))
+    all_themes = F.max(F.when(F.col("campaign_theme").isNull(), F.col("campaigns"))).over(Window.partitionBy("week", "category"))
+    return cells.withColumn("theme_share", F.col("campaigns") / all_themes)

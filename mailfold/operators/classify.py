@@ -84,6 +84,17 @@ def brand_gate(sender: Column, subject: Column) -> Column:
     return ~outreach & brand & role
 
 
+def retail_gate(sender: Column, subject: Column, text: Column, html: Column, own_terms: Sequence[str] = ()) -> Column:
+    """The brand gate with more retail wording, looked for in the whole body too (HTML only without text)."""
+    lsender, lsubject = lower_text(sender), lower_text(subject)
+    lbody = F.lower(F.when(or_empty(text) != "", text).otherwise(or_empty(html)))
+    outreach = (*rules.OUTREACH_TERMS, *rules.RETAIL_OUTREACH_TERMS, *_lowered(own_terms))
+    wording = rules.BRAND_TERMS + rules.RETAIL_BRAND_TERMS
+    return (~(contains_any(lsender, outreach) | contains_any(lsubject, outreach))
+            & contains_any(lsender, rules.ROLE_SENDERS + rules.RETAIL_ROLE_SENDERS)
+            & (contains_any(lsender, wording) | contains_any(lsubject, wording) | contains_any(lbody, wording)))
+
+
 def gate_legitimate_brands(emails: DataFrame) -> DataFrame:
     """``is_brand`` per message."""
     return emails.select("email_id", brand_gate(F.col("sender_email"), F.col("subject")).alias("is_brand"))

@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from ..functions import rules
 from ..functions.ranking import bounded_row_number
-from ..functions.text import lower_text
+from ..functions.text import lower_text, or_empty, strip
 from . import classify
 
 
@@ -210,3 +210,28 @@ def inbox_placement(decoded: DataFrame) -> DataFrame:
     return rows.groupBy("sender_domain").agg(
         every.alias("messages"), F.countDistinct("mailbox_email").alias("mailboxes"), *(c.alias(p) for p, c in counts.items()),
         (every - sum(counts.values())).alias("other"), (counts["spam"] / every).alias("spam_share"))
+
+
+def campaign_sends(emails: DataFrame, gap_hours: int = 24) -> DataFrame:
+    """The sends behind the copies that reached many mailboxes, per sender domain and title.
+
+    A send goes on as long as each copy comes at most ``gap_hours`` after the one
+    before it.  Copies in one slot of that length always belong together, so
+    sends are found from the first and last time of each slot: one row for each
+    title and slot is ordered, however many copies a send has.
+    """
+    gap = gap_hours * 3_600_000_000
+    at = F.unix_micros("date_received")
+    copies = (emails.filter(F.col("sender_domain").isNotNull() & F.col("date_received").isNotNull())
+              .select("sender_domain", F.lower(strip(or_empty("subject"))).alias("title"), "date_received", "email_id",
+                      "mailbox_email", F.floor(at / F.lit(gap)).alias("_slot")))
+    slots = (copies.groupBy("sender_domain", "title", "_slot")
+             .agg(F.min("date_received").alias("_first"), F.max("date_received").alias("_last")))
+    in_order = Window.partitionBy("sender_domain", "title").orderBy("_slot")
+    waited = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order))
+    sends = (slots.withColumn("_start", F.when(F.coalesce(waited > gap, F.lit(True)), F.col("_first")))
+             .select("sender_domain", "title", "_slot", F.last("_start", ignorenulls=True).over(in_order).alias("started")))
+    return (copies.join(sends, ["sender_domain", "title", "_slot"])
+            .groupBy("sender_domain", "title", "started")
+            .agg(F.max("date_received").alias("ended"), F.countDistinct("email_id").alias("messages"),
+                 F.countDistinct("mailbox_email").alias("mailboxes")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions import rules
-from ..functions.domains import domain_brand, domain_compare
+from ..functions.domains import domain_brand, domain_compare, domain_key, domain_suffixes
 from ..functions.ranking import global_row_number
 from ..functions.text import blank_to_null, or_empty, strip
 from .brands import brand_profile, one_row_join
@@ -386,3 +386,29 @@ def append_signups(signups: DataFrame, accepted: DataFrame) -> DataFrame:
     added = (accepted.join(known, "signup_id", "left_anti")
              .groupBy("signup_id").agg(F.min_by(F.struct(*fields), order).alias("_s")).select("signup_id", "_s.*"))
     return signups.unionByName(added.select(*signups.columns))
+
+
+def verify_signup_mail(attempts: DataFrame, emails: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Whether each signup reported as successful brought mail from the store to the address used.
+
+    Mail counts when its sender domain is the store's or lies under it and it came
+    within ``days`` days of the first report.  Each message is looked up by every
+    parent of its sender domain, so the join has plain equal keys.  Without mail a
+    signup is ``waiting`` until its days are over, then ``silent``.
+    """
+    window = F.expr(f"INTERVAL {int(days)} DAYS")
+    claims = (attempts.filter("success").select(domain_key("domain").alias("domain"),
+                                                F.lower(strip("email_used")).alias("address"), "signup_timestamp")
+              .filter("domain != '' and address != ''")
+              .groupBy("domain", "address").agg(F.min("signup_timestamp").alias("claimed_at")))
+    mail = emails.select("email_id", "date_received", F.lower(strip("mailbox_email")).alias("address"),
+                         F.explode(domain_suffixes(F.lower(strip("sender_domain")))).alias("domain"))
+    found = (mail.join(claims, ["domain", "address"])
+             .filter((F.col("date_received") >= F.col("claimed_at")) & (F.col("date_received") < F.col("claimed_at") + window))
+             .groupBy("domain", "address")
+             .agg(F.countDistinct("email_id").alias("messages"), F.min("date_received").alias("first_mail_at")))
+    verdict = (F.when(F.col("messages") > 0, "confirmed")
+               .when(F.col("claimed_at") + window > F.lit(as_of).cast("timestamp"), "waiting").otherwise("silent"))
+    return (claims.join(found, ["domain", "address"], "left")
+            .select("domain", "address", "claimed_at", F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
+                    "first_mail_at", verdict.alias("verdict")))

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from typing import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions import rules
-from ..functions.domains import domain_key, without_scheme
+from ..functions.domains import domain_key, domain_suffixes, without_scheme
 from ..functions.ranking import bounded_row_number, global_row_number
 from ..functions.text import contains_any
+from .links import kept_hrefs, url_host
 from .revenue import revenue_band
 
 EMAIL_APP = "klaviyo"
@@ -71,23 +73,14 @@ _SOURCES = {"store_id": (), "email": ("contact_info",), "klaviyo_installed_at":
             "klaviyo_active": ("apps", "technologies")}
 
 
-def flatten_stores(store_docs: DataFrame, app: str = EMAIL_APP, columns: Sequence[str] | None = None) -> DataFrame:
-    """The 25-column stores table: one current row per store id (or just ``columns`` of it).
+def _email_app(app: str) -> tuple[Column, Column]:
+    """Install date and active flag of the email app that a store document names.
 
-    ``email`` is the first contact of type email.  The install date and
-    active flag come from the last app whose name plus token mentions
-    ``app`` (ignoring case); failing that the last technology naming it
-    gives the date and the flag is false; with neither both are NULL.
-    Naming ``columns`` keeps the other document fields out of the scan.
+    Both come from the last app whose name plus token mentions ``app`` (ignoring
+    case); failing that the last technology naming it gives the date and the flag
+    is false; with neither both are NULL.
     """
-    wanted = list(columns) if columns is not None else list(STORE_COLUMNS)
-    unknown = set(wanted) - set(STORE_COLUMNS)
-    if unknown:
-        raise ValueError(f"not catalogue columns: {sorted(unknown)}")
-    sources = {f for c in wanted for f in _SOURCES.get(c, (c,))}
     needle = app.lower()
-    docs = latest_store_documents(store_docs, sorted(sources))
-    emails = F.filter("contact_info", lambda x: x["type"] == "email")
     apps = F.filter("apps", lambda x: F.instr(F.lower(F.concat(F.coalesce(x["name"], F.lit("")),
                                                                F.coalesce(x["token"], F.lit("")))),
                                               needle) > 0)
@@ -97,12 +90,30 @@ def flatten_stores(store_docs: DataFrame, app: str = EMAIL_APP, columns: Sequenc
     last_tech = F.try_element_at(techs, F.lit(-1))
     has_app = F.coalesce(F.size(apps), F.lit(0)) > 0
     has_tech = F.coalesce(F.size(techs), F.lit(0)) > 0
+    return (F.when(has_app, last_app["installed_at"]).when(has_tech, last_tech["installed_at"]),
+            F.when(has_app, F.coalesce(last_app["state"] == "active", F.lit(False))).when(has_tech, F.lit(False)))
+
+
+def flatten_stores(store_docs: DataFrame, app: str = EMAIL_APP, columns: Sequence[str] | None = None) -> DataFrame:
+    """The 25-column stores table: one current row per store id (or just ``columns`` of it).
+
+    ``email`` is the first contact of type email; the install date and active
+    flag are those of the email app ``app``.
+    Naming ``columns`` keeps the other document fields out of the scan.
+    """
+    wanted = list(columns) if columns is not None else list(STORE_COLUMNS)
+    unknown = set(wanted) - set(STORE_COLUMNS)
+    if unknown:
+        raise ValueError(f"not catalogue columns: {sorted(unknown)}")
+    sources = {f for c in wanted for f in _SOURCES.get(c, (c,))}
+    docs = latest_store_documents(store_docs, sorted(sources))
+    emails = F.filter("contact_info", lambda x: x["type"] == "email")
+    installed_at, active = _email_app(app)
     derived = {
         "store_id": F.col("name"),
         "email": F.try_element_at(emails, F.lit(1))["value"],
-        "klaviyo_installed_at": F.when(has_app, last_app["installed_at"]).when(has_tech, last_tech["installed_at"]),
-        "klaviyo_active": (F.when(has_app, F.coalesce(last_app["state"] == "active", F.lit(False)))
-                           .when(has_tech, F.lit(False))),
+        "klaviyo_installed_at": installed_at,
+        "klaviyo_active": active,
     }
     return docs.select(*[derived.get(c, F.col(c)).alias(c) for c in wanted])
 
@@ -225,3 +236,57 @@ def unknown_sender_summary(unknown: DataFrame) -> DataFrame:
         F.round(F.avg("emails"), 1).alias("avg_emails"),
         F.max("emails").cast("long").alias("max_emails"),
     )
+
+
+def store_history(store_docs: DataFrame, app: str = EMAIL_APP) -> DataFrame:
+    """Periods in which a store's platform, country, revenue band and email app stayed the same.
+
+    Documents without a usable ``last_updated_at`` are left out.  Of documents
+    of one store and time the one with the largest values counts, so copies
+    shrink to one row before the shuffle.  A period ends where the next begins;
+    the last one of a store has no end.
+    """
+    values = F.struct("platform", "country_code", revenue_band(F.col("estimated_sales_yearly")).alias("revenue_band"),
+                      _email_app(app)[1].alias("klaviyo_active"))
+    seen = (store_docs.select(F.col("name").alias("store_id"), _iso_time("last_updated_at").alias("valid_from"),
+                              values.alias("_values"))
+            .filter(F.col("valid_from").isNotNull())
+            .groupBy("store_id", "valid_from").agg(F.max("_values").alias("_values")))
+    in_order = Window.partitionBy("store_id").orderBy("valid_from")
+    starts = seen.withColumn("_before", F.lag("_values").over(in_order)).filter(~F.col("_values").eqNullSafe(F.col("_before")))
+    return (starts.withColumn("valid_to", F.lead("valid_from").over(in_order))
+            .select("store_id", "valid_from", "valid_to", "_values.*"))
+
+
+def attribute_unknown_senders(emails: DataFrame, stores: DataFrame) -> DataFrame:
+    """The store that the largest number of an unknown sender's messages link to.
+
+    A link leads to the store with the longest domain key that its host equals
+    or lies under (the smallest id among stores with the same key).  Link hosts
+    are read where the bodies are scanned, so no body is shuffled.  Messages of a
+    sender with the same hosts, as the copies of a campaign have, become one
+    counted row before anything is joined.
+    """
+    hosts = F.array_compact(F.transform(kept_hrefs(F.col("html_content")), url_host))
+    messages = (emails.select(F.lower(F.trim("sender_domain")).alias("sender_domain"), "email_id",
+                              F.array_sort(F.array_distinct(hosts)).alias("_hosts"))
+                .filter("sender_domain != ''")
+                .groupBy("sender_domain", "email_id").agg(F.collect_set("_hosts").alias("_hosts")))
+    alike = (messages.groupBy("sender_domain", F.array_sort(F.array_distinct(F.flatten("_hosts"))).alias("_hosts"))
+             .agg(F.count(F.lit(1)).alias("_n"))
+             .join(unknown_sender_counts(emails, stores).select("sender_domain"), "sender_domain", "left_semi"))
+
+    owners = (stores.select(domain_key("platform_domain").alias("_key"), "store_id").filter("_key != ''")
+              .groupBy("_key").agg(F.min("store_id").alias("store_id")))
+    leads = (alike.select(F.explode("_hosts").alias("_host")).distinct()
+             .select("_host", F.explode(domain_suffixes(F.col("_host"))).alias("_key"))
+             .join(owners, "_key")
+             .groupBy("_host").agg(F.max_by("store_id", F.length("_key")).alias("store_id")))
+    linked = (alike.select("sender_domain", "_hosts", "_n", F.explode("_hosts").alias("_host")).join(leads, "_host")
+              .select("sender_domain", "_hosts", "_n", "store_id").distinct()
+              .groupBy("sender_domain", "store_id").agg(F.sum("_n").alias("linked_emails")))
+    best = linked.groupBy("sender_domain").agg(F.min(F.struct((-F.col("linked_emails")).alias("_order"), "store_id",
+                                                              "linked_emails")).alias("_s"))
+    return (best.join(alike.groupBy("sender_domain").agg(F.sum("_n").alias("emails")), "sender_domain")
+            .select("sender_domain", "_s.store_id", "_s.linked_emails", "emails",
+                    (F.col("_s.linked_emails") / F.col("emails")).alias("link_share")))

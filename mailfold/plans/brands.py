@@ -116,3 +116,8 @@ def expired_assets(spark: SparkSession, base: str, as_of=AS_OF, days: int = 90)
 def sender_domain_history(spark: SparkSession, base: str) -> DataFrame:
     """Weekly mail of every sender domain with its first and last mail, for spotting new and lapsed senders."""
     return mailbox.sender_domain_history(Tables(spark, base).emails)
+
+
+def campaign_sends(spark: SparkSession, base: str, gap_hours: int = 24) -> DataFrame:
+    """Each brand's actual sends, to count campaigns instead of messages."""
+    return mailbox.campaign_sends(Tables(spark, base).emails, gap_hours)

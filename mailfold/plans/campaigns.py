@@ -102,6 +102,12 @@ def campaign_stats(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     return campaigns.campaign_stats(_mart(spark, base, as_of))
 
 
+def campaign_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """How themes and discounts move through the year, per week and store category, with totals."""
+    catalogue = stores.flatten_stores(Tables(spark, base).store_docs, columns=("store_id", "categories"))
+    return campaigns.campaign_calendar(_mart(spark, base), catalogue)
+
+
 def brand_benchmark(spark: SparkSession, base: str) -> DataFrame:
     """Each store's campaign volume, discounts and personalisation beside its peers in the revenue band."""
     mart = _mart(spark, base).select("store_id", "estimated_revenue", "personalization_used",

@@ -95,3 +95,14 @@ def unknown_sender_summary(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return stores.unknown_sender_summary(
         stores.unknown_sender_counts(t.emails, stores.flatten_stores(t.store_docs, columns=("platform_domain",))))
+
+
+def store_history(spark: SparkSession, base: str) -> DataFrame:
+    """What each store was like at any time, as periods without a change."""
+    return stores.store_history(Tables(spark, base).store_docs)
+
+
+def attribute_unknown_senders(spark: SparkSession, base: str) -> DataFrame:
+    """The store behind each sender missing from the catalogue, from where the links in its mail lead."""
+    t = Tables(spark, base)
+    return stores.attribute_unknown_senders(t.emails, stores.flatten_stores(t.store_docs, columns=("store_id", "platform_domain")))

@@ -108,3 +108,9 @@ def match_domains_tiered(spark: SparkSession, base: str) -> DataFrame:
 def domain_match_rates(spark: SparkSession, base: str) -> DataFrame:
     """Exact, potential and unmatched rates of tiered matching."""
     return signups.domain_match_rates(match_domains_tiered(spark, base))
+
+
+def verify_signup_mail(spark: SparkSession, base: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """Whether signups that the bots reported as successful really brought mail."""
+    t = Tables(spark, base)
+    return signups.verify_signup_mail(t.attempts, t.emails, as_of, days)

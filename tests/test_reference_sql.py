@@ -103,6 +103,11 @@ QUERIES = {
     "warehouse_campaign_search": campaigns.warehouse_campaign_search,
     "append_signups": signups.append_signups,
     "stream_attempt_throughput": streams.stream_attempt_throughput,
+    "campaign_sends": brands.campaign_sends,
+    "store_history": coverage.store_history,
+    "attribute_unknown_senders": coverage.attribute_unknown_senders,
+    "campaign_calendar": campaigns.campaign_calendar,
+    "verify_signup_mail": signups.verify_signup_mail,
 }
 
 
