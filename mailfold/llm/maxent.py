@@ -4,9 +4,11 @@ The probability of a word is that of its class given the words before it,
 times that of the word in its class.  The first factor is a softmax over few
 classes with hashed features: the previous word, the word before it (a
 skip), and the pair of the classes one and three words back.  It is trained by
-gradient steps inside the tasks, whose weights are averaged between rounds; each
-round takes another part of the training documents.  The second factor has
-the word's own weight only, so that its best fit is known from counts.
+gradient steps inside the tasks, whose weights are averaged between rounds, each
+feature's by how often a task met it; each round takes another part of the training
+documents.  The more distinct words a corpus has, the more contexts are told
+apart.  The second factor has the word's own weight only, so that its best fit is
+known from counts.
 
 Classes are the most frequent words, one each, and groups of word endings.
 Words are told apart by 56-bit hashes; the low byte of a word's code holds
@@ -16,6 +18,7 @@ reads the codes.
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -32,7 +35,8 @@ ENDINGS = 16  # groups of words by their last letters, apart for words that clos
 TOP = 15  # most frequent words with a class of their own
 CLASSES = ENDINGS + TOP + 1  # and the end of the text
 END = (zlib.crc32(b"end of text") << 8) | 255
-BITS = 12  # hashed features of each kind: 4096
+BITS = 12  # the fewest hashed features of each kind: 4096
+BLOCK = 1024  # features whose weights are summed in one row
 KINDS = 3
 FREQUENT = 100_000  # words whose counts all tasks hold; the counts of rarer words are joined
 REMEMBERED = 150_000  # words whose codes a Python worker keeps: the first ones, most of them frequent
@@ -65,13 +69,22 @@ class Coder:
         return codes
 
 
+def context_bits(distinct: int) -> int:
+    """Features of each kind, as a power of two: they grow with the root of the number of distinct words.
+
+    A million words get 16,384 features, a billion 524,288 (200 MB of weights in all).
+    """
+    return max(BITS, math.ceil(math.log2(distinct + 1) / 2) + 4)
+
+
 class Model:
     """Class weights, and the codes of the words with a class of their own (in order)."""
 
-    def __init__(self, top: np.ndarray, weights: np.ndarray | None = None):
-        self.top = np.sort(top)
-        self.weights = np.zeros((KINDS << BITS, CLASSES), np.float32) if weights is None else weights
+    def __init__(self, top: np.ndarray, weights: np.ndarray | None = None, bits: int = BITS):
+        self.top, self.bits = np.sort(top), bits
+        self.weights = np.zeros((KINDS << bits, CLASSES), np.float32) if weights is None else weights
         self.energy = np.full(len(self.weights), 1.0, np.float32)
+        self.met = np.zeros(len(self.weights), np.float32)
 
     def classes(self, codes: np.ndarray) -> np.ndarray:
         out = codes & 255
@@ -91,9 +104,9 @@ class Model:
             return out
         one, two = (back(codes, k, END) for k in (1, 2))
         near, wide = (back(classes, k, CLASSES - 1) for k in (1, 3))
-        mask = (1 << BITS) - 1
+        mask = (1 << self.bits) - 1
         hashed = [(one * 0x9E3779B1 >> 20) & mask, (two * 0x85EBCA77 >> 20) & mask, near * CLASSES + wide]
-        return np.stack([h % (1 << BITS) + (k << BITS) for k, h in enumerate(hashed)], 1).astype(np.uint16)
+        return np.stack([(h & mask) + (k << self.bits) for k, h in enumerate(hashed)], 1).astype(np.uint16 if self.bits < 15 else np.uint32)
 
     def _scores(self, features: np.ndarray) -> np.ndarray:
         scores = self.weights[features[:, 0]]
@@ -123,6 +136,7 @@ class Model:
                 starts = np.concatenate([[0], np.flatnonzero(names[1:] != names[:-1]) + 1])
                 names, times = names[starts], np.diff(starts, append=len(names)).astype(np.float32)
                 total = np.add.reduceat(gradient[order], starts)
+                self.met[names] += times
                 self.energy[names] += (total * total) @ ONES / times
                 self.weights[names] += (RATE / np.sqrt(self.energy[names] * times))[:, None] * total
 
@@ -189,39 +203,39 @@ def frequent_words(words: DataFrame, most: int = FREQUENT) -> tuple[np.ndarray,
     return found["code"].to_numpy(np.int64), found["count"].to_numpy(np.int64)
 
 
-def train(coded: DataFrame, top: np.ndarray, rounds: int = ROUNDS) -> Model:
-    """The class model; the weights of all tasks are averaged on the executors, by how much each task read."""
+def train(coded: DataFrame, top: np.ndarray, bits: int = BITS, rounds: int = ROUNDS) -> Model:
+    """The class model; the weights of all tasks are averaged on the executors, by how often each met a feature."""
     weights = None
     for number in range(rounds):
         part = coded.filter(F.pmod(F.xxhash64("doc_id", F.length("codes")), F.lit(rounds)) == number).select("codes")
 
         def learn(stream, start=weights):
-            model, tokens = Model(top, None if start is None else start.copy()), 0
+            model = Model(top, None if start is None else start.copy(), bits)
             for codes in _runs(stream, 0):
-                run = np.concatenate(codes)
-                model.learn(run)
-                tokens += len(run)
-            if tokens:
-                blocks = np.split(model.weights.astype(np.float64) * tokens, KINDS << 2)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(len(blocks)), pa.int64()), pa.array([float(tokens)] * len(blocks)),
-                     pa.array([b.astype(np.float32).tobytes() for b in blocks])], names=["block", "tokens", "sums"])
+                model.learn(np.concatenate(codes))
+            for block in np.flatnonzero(model.met.reshape(-1, BLOCK).any(1)).tolist():
+                rows = slice(block * BLOCK, (block + 1) * BLOCK)
+                met = model.met[rows, None]
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([np.hstack([model.weights[rows] * met, met]).tobytes()])],
+                                                 names=["block", "sums"])
 
         def total(stream):
-            sums, tokens = {}, {}
+            sums = {}
             for batch in stream:
-                for block, n, values in zip(*(c.to_pylist() for c in batch.columns)):
+                for block, values in zip(*(c.to_pylist() for c in batch.columns)):
                     sums[block] = sums.get(block, 0) + np.frombuffer(values, np.float32).astype(np.float64)
-                    tokens[block] = tokens.get(block, 0) + n
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(sums), pa.int64()), pa.array(list(tokens.values()), pa.float64()),
-                 pa.array([v.astype(np.float32).tobytes() for v in sums.values()], pa.binary())], names=["block", "tokens", "sums"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()),
+                                              pa.array([v.astype(np.float32).tobytes() for v in sums.values()], pa.binary())],
+                                             names=["block", "sums"])
 
-        schema = "block long, tokens double, sums binary"
-        rows = part.mapInArrow(learn, schema).repartition("block").mapInArrow(total, schema).orderBy("block").collect()
-        if rows:
-            weights = np.concatenate([np.frombuffer(r.sums, np.float32).reshape(-1, CLASSES) / np.float32(r.tokens) for r in rows])
-    return Model(top, weights)
+        schema = "block long, sums binary"
+        learned = Model(top, weights, bits).weights
+        for row in part.mapInArrow(learn, schema).repartition("block").mapInArrow(total, schema).collect():
+            sums = np.frombuffer(row.sums, np.float32).reshape(BLOCK, CLASSES + 1)
+            met = sums[:, -1] > 0  # what no task met keeps its weights
+            learned[row.block * BLOCK:][:BLOCK][met] = sums[met, :-1] / sums[met, -1:]
+        weights = learned
+    return Model(top, weights, bits)
 
 
 def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
@@ -241,12 +255,12 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) ->
     words = count_words(learned).checkpoint()
     codes, counts = frequent_words(words)
     top = codes[codes != END][:TOP]
-    model = train(learned, top)
 
     # Tokens and distinct words of every class, for the second factor and for the plain frequencies.
     group = F.when(F.col("code").isin(*map(int, top), END), F.col("code")).otherwise(F.col("code").bitwiseAND(F.lit(255)))
     sums = words.groupBy(group.alias("group")).agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("v")).collect()
     total, distinct = sum(r.n for r in sums), sum(r.v for r in sums)
+    model = train(learned, top, context_bits(distinct))
     inside = np.zeros(CLASSES)
     for r in sums:
         inside[r.group if r.group < ENDINGS else model.classes(np.array([r.group]))[0]] = r.n + r.v

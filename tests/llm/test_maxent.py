@@ -71,3 +71,25 @@ def test_word_two_back_foretells_the_next():
     unseen = codes(2_000)
     closings = model.score(unseen, model.classes(unseen))[2:-1:3]
     assert closings.mean() > math.log10(0.8)
+
+
+def test_contexts_grow_with_the_vocabulary():
+    assert [maxent.context_bits(n) for n in (0, 60_000, 1_000_000, 10**9)] == [12, 12, 14, 19]
+    model = maxent.Model(np.array([], np.int64), bits=16)
+    codes = np.array(maxent.Coder()(" ".join(f"w{i}ing" for i in range(20_000)).encode()))
+    first, _, pair = model.features(codes, model.classes(codes)).astype(int).T
+    assert len(set(first)) > 15_000 and first.max() < 1 << 16 and pair.min() >= 2 << 16
+    model.learn(codes)
+    assert model.met.sum() == maxent.KINDS * len(codes)
+
+
+def test_contexts_that_one_task_met_keep_their_weight(spark):
+    coder = maxent.Coder()
+    texts = ["startab thenceeau " * 3000] + [f"other{i}ing plain{i}ung " * 3000 for i in range(7)]
+    coded = spark.createDataFrame([(i, bytearray(np.array(coder(t.encode()), np.int64).tobytes())) for i, t in enumerate(texts)],
+                                  "doc_id long, codes binary").repartition(8, "doc_id")
+    model = maxent.train(coded, np.array([], np.int64), rounds=1)
+    seen = np.array(coder(b"startab thenceeau startab thenceeau"))
+    assert model.score(seen, model.classes(seen))[3] > math.log10(0.8)
+    untouched = maxent.train(coded.limit(0), np.array([], np.int64))
+    assert not untouched.weights.any()
