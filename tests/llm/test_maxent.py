@@ -85,11 +85,11 @@ def test_contexts_grow_with_the_vocabulary():
 
 def test_contexts_that_one_task_met_keep_their_weight(spark):
     coder = maxent.Coder()
-    texts = ["startab thenceeau " * 3000] + [f"other{i}ing plain{i}ung " * 3000 for i in range(7)]
+    texts = ["startest thenceeau " * 3000] + [f"other{i}ing plain{i}ung " * 3000 for i in range(7)]
     coded = spark.createDataFrame([(i, bytearray(np.array(coder(t.encode()), np.int64).tobytes())) for i, t in enumerate(texts)],
                                   "doc_id long, codes binary").repartition(8, "doc_id")
     model = maxent.train(coded, np.array([], np.int64), rounds=1)
-    seen = np.array(coder(b"startab thenceeau startab thenceeau"))
-    assert model.score(seen, model.classes(seen))[3] > math.log10(0.8)
+    seen = np.array(coder(b"startest thenceeau " * 3))  # the last word has the same three contexts as in training
+    assert model.score(seen, model.classes(seen))[5] > math.log10(0.8)
     untouched = maxent.train(coded.limit(0), np.array([], np.int64))
     assert not untouched.weights.any()
