@@ -41,6 +41,7 @@ KINDS = 3
 FREQUENT = 100_000  # words whose counts all tasks hold; the counts of rarer words are joined
 REMEMBERED = 150_000  # words whose codes a Python worker keeps: the first ones, most of them frequent
 ROUNDS = 2
+LEARNERS = 4  # training tasks for each core
 STEP = 1024  # tokens of a gradient step
 RATE = 1.0
 ONES = np.ones(CLASSES, np.float32)  # sums over classes, as a product
@@ -204,10 +205,14 @@ def frequent_words(words: DataFrame, most: int = FREQUENT) -> tuple[np.ndarray,
 
 
 def train(coded: DataFrame, top: np.ndarray, bits: int = BITS, rounds: int = ROUNDS) -> Model:
-    """The class model; the weights of all tasks are averaged on the executors, by how often each met a feature."""
-    weights = None
+    """The class model; the weights of all tasks are averaged on the executors, by how often each met a feature.
+
+    Every task sends its weights once a round, so there are a few tasks for each
+    core, however large the corpus is.
+    """
+    weights, tasks = None, LEARNERS * coded.sparkSession.sparkContext.defaultParallelism
     for number in range(rounds):
-        part = coded.filter(F.pmod(F.xxhash64("doc_id", F.length("codes")), F.lit(rounds)) == number).select("codes")
+        part = coded.filter(F.pmod(F.xxhash64("doc_id", F.length("codes")), F.lit(rounds)) == number).select("codes").coalesce(tasks)
 
         def learn(stream, start=weights):
             model = Model(top, None if start is None else start.copy(), bits)
