@@ -1,7 +1,8 @@
 """The streaming jobs run once over a dataset folder, each in a fresh working folder.
 
 Each job streams a stored table as its input with ``availableNow`` and
-returns what the stream produced.  Checkpoints and outputs live under the
+returns what the stream produced.  Batches are sized by bytes unless the
+caller gives a number of files (see ``streaming.source``).  Checkpoints and outputs live under the
 session's shared working folder (``spark.checkpoint.dir``).
 """
 
@@ -19,7 +20,7 @@ def stream_source(base: str, name: str) -> str:
     return table_path(base, name)[:-1] + "[t]"
 
 
-def stream_ingest_messages(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
+def stream_ingest_messages(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
     """Appended rows after streaming every raw message into a fresh target."""
     run = fresh_dir(spark, "ingest-stream")
     t = Tables(spark, base)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest
 from ..sources import messages, sinks
+from .source import file_stream
 
 RAW_SCHEMA = "mailbox_email string, folder string, seq long, content binary"
 APPENDED_SCHEMA = ("email_id string, processed_at timestamp, mailbox_email string, sender_email string, "
@@ -44,18 +45,18 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: str, own_terms: Sequen
         earlier.filter(F.col("batch_id") < batch_id).drop("batch_id"))
     rows = ingest.shape_email_rows(ingest.new_email_rows(candidates, ingest.known_on_days(known, candidates)), F.current_timestamp())
     rows = rows.withColumns({"received_day": ingest.received_day("date_received"), "batch_id": F.lit(batch_id).cast("long")})
-    sinks.replace_partitions(rows, f"{target}/emails", ["received_day", "batch_id"])
+    # A day's rows go to one task, or to a few where they are many, so that a day gets few files.
+    sinks.replace_partitions(rows.hint("rebalance", "received_day"), f"{target}/emails", ["received_day", "batch_id"])
 
 
 def start_ingest_stream(spark: SparkSession, source: str, emails: DataFrame, target: str, checkpoint: str,
-                        files_per_batch: int = 1, own_terms: Sequence[str] = (), available_now: bool = True):
+                        files_per_batch: int | None = 1, own_terms: Sequence[str] = (), available_now: bool = True):
     """Start the stream over parquet files of raw messages under ``source``; returns the query.
 
     ``emails`` are the emails stored before the stream first started.
     """
     store_known_ids(emails, target)
-    stream = (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
+    stream = file_stream(spark, source, RAW_SCHEMA, files_per_batch)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: ingest_batch(df, bid, target, own_terms))
               .option("checkpointLocation", checkpoint))

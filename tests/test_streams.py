@@ -6,10 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from mailfold.operators import ingest as batch_ingest
 from mailfold.operators import signups as batch_signups
+from mailfold.plans import streams
 from mailfold.sources import attempt_logs, messages, sinks
 from mailfold.sources.tables import Tables
 from mailfold.streaming import ingest, progress, receipts, throughput
@@ -163,3 +165,16 @@ def test_hours_count_late_lines_after_restarts_and_replays(spark):
                      "2024-03-02 14:00:00": (2, 2, 0)}
     late = {(r.hour_start.hour, r.source_file.split("/")[1]) for r in throughput.late_lines(spark, target).collect()}
     assert (10, "run1") in late and {(10, "run2"), (14, "run2")} <= late
+
+
+@pytest.mark.parametrize("job, table", [("stream_ingest_messages", "raw_messages")])
+def test_a_backlog_of_small_files_takes_one_batch(spark, sf001, tmp_path, monkeypatch, job, table):
+    base = tmp_path / "tables"
+    for name in {table, "emails", "signups", "legacy_analyses"}:
+        getattr(Tables(spark, sf001), name).repartition(3 if name == table else 1).write.parquet(f"{base}/{name}.parquet")
+    monkeypatch.setattr(streams, "fresh_dir", lambda spark, purpose: str(tmp_path / "run"))
+    assert getattr(streams, job)(spark, str(base)).count() > 0
+    assert [n for n in os.listdir(tmp_path / "run/checkpoint/commits") if n.isdigit()] == ["0"]
+    if job == "stream_ingest_messages":  # and one file for each day
+        days = list((tmp_path / "run/emails/emails").glob("received_day=*/batch_id=0"))
+        assert days and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
