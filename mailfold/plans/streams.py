@@ -31,7 +31,7 @@ def stream_ingest_messages(spark: SparkSession, base: str, files_per_batch: int
         "email_id", "mailbox_email", "sender_domain", "subject", "date_received")
 
 
-def stream_signup_receipts(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
+def stream_signup_receipts(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
     """Signup counters after streaming every email row."""
     run = fresh_dir(spark, "receipts-stream")
     t = Tables(spark, base)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import signups
 from ..sources import sinks
+from .source import file_stream
 
 INCREMENT_SCHEMA = ("signup_id string, brand_name string, brand_domain string, signup_status string, "
                     "_matches long, _first timestamp, _last timestamp")
@@ -60,12 +61,11 @@ def receipts_batch(batch: DataFrame, batch_id: int, start: DataFrame, legacy: Da
 
 
 def start_receipts_stream(spark: SparkSession, emails_source: str, emails_schema, signup_rows: DataFrame,
-                          legacy: DataFrame, target: str, checkpoint: str, files_per_batch: int = 1,
+                          legacy: DataFrame, target: str, checkpoint: str, files_per_batch: int | None = 1,
                           available_now: bool = True, folded: int = FOLDED):
     """Start the stream over parquet files of emails under ``emails_source``; returns the query."""
     start = starting_signups(signup_rows)
-    stream = (spark.readStream.schema(emails_schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(emails_source))
+    stream = file_stream(spark, emails_source, emails_schema, files_per_batch)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: receipts_batch(df, bid, start, legacy, target, folded))
               .option("checkpointLocation", checkpoint))
