@@ -43,7 +43,7 @@ def stream_signup_receipts(spark: SparkSession, base: str, files_per_batch: int
         "signup_id", "total_emails_received", "last_email_received", "signup_status")
 
 
-def stream_attempt_progress(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
+def stream_attempt_progress(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
     """Activity sessions after streaming every bot log line."""
     run = fresh_dir(spark, "progress-stream")
     query = progress.start_progress_stream(spark, stream_source(base, "attempt_logs"), f"{run}/sessions",

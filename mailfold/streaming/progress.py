@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 
 from ..session import ensure_checkpoint_dir
 from ..sources import attempt_logs, sinks
+from .source import file_stream
 
 LOG_SCHEMA = "source_file string, line_no long, line string"
 # Attempts at most this far apart share a session (a gap of exactly five minutes keeps it open).
@@ -113,13 +114,13 @@ def _merge_batch(spark: SparkSession, events_dir: str, sessions_target: str, bat
 
 
 def start_progress_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                          files_per_batch: int = 1, available_now: bool = True):
+                          files_per_batch: int | None = 1, available_now: bool = True):
     """Start the session stream over parquet files of log lines under ``source``.
 
     Parsed attempts go to ``target/events`` (one partition per batch id) and
     the session table to ``target/sessions`` as snapshots.
     """
-    lines = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    lines = file_stream(spark, source, LOG_SCHEMA, files_per_batch)
     parsed = attempt_logs.parse_attempt_logs(lines).select("source_file", "line_no", "signup_timestamp",
                                                            "success", "domain")
     events_dir = f"{target}/events"

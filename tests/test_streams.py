@@ -167,7 +167,8 @@ def test_hours_count_late_lines_after_restarts_and_replays(spark):
     assert (10, "run1") in late and {(10, "run2"), (14, "run2")} <= late
 
 
-@pytest.mark.parametrize("job, table", [("stream_ingest_messages", "raw_messages"), ("stream_signup_receipts", "emails")])
+@pytest.mark.parametrize("job, table", [("stream_ingest_messages", "raw_messages"), ("stream_signup_receipts", "emails"),
+                                        ("stream_attempt_progress", "attempt_logs")])
 def test_a_backlog_of_small_files_takes_one_batch(spark, sf001, tmp_path, monkeypatch, job, table):
     base = tmp_path / "tables"
     for name in {table, "emails", "signups", "legacy_analyses"}:
