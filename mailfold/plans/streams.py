@@ -52,7 +52,7 @@ def stream_attempt_progress(spark: SparkSession, base: str, files_per_batch: int
     return progress.current_sessions(spark, f"{run}/sessions")
 
 
-def stream_attempt_throughput(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
+def stream_attempt_throughput(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
     """Attempts per hour after streaming every bot log line."""
     run = fresh_dir(spark, "throughput-stream")
     query = throughput.start_throughput_stream(spark, stream_source(base, "attempt_logs"), f"{run}/hours",

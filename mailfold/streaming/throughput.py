@@ -1,60 +1,49 @@
 """Follow signup-bot logs as a stream and keep attempts, successes and failures per hour.
 
-Spark keeps the running totals of every hour as streaming state in the query's
-checkpoint.  An hour is reported as closed once the watermark has passed its end.
-Lines that arrive later leave its totals as reported: they are written aside with
-their file and number, and added when the hours are read.  Nothing is lost, and
-the sum depends neither on how lines are split into batches nor on restarts.
-
-The lines of an hour are dealt over ``SHARES`` groups, so that a burst is counted
-by several tasks.
+Each micro-batch's lines are counted per hour and stored as increments under
+the batch's own id, so a batch replayed after a restart counts once.  An hour is
+closed when the batches before hold lines from over ``PATIENCE`` after its end.
+Lines of a closed hour are written aside with their file and number, and added
+when the hours are read.  Nothing is lost, and the sum depends neither on how
+lines are split into batches nor on restarts.
+
+Counts are partial aggregates, so a burst within an hour costs one row per task.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..sources import attempt_logs, sinks
 from .progress import LOG_SCHEMA
+from .source import file_stream
 
-SHARES = 8
-PATIENCE = "2 hours"  # how long after its newest line an hour stays open
+PATIENCE = "INTERVAL 2 HOURS"  # how long after its end an hour stays open
 FOLDED = 50  # batches between two foldings
-HOURS = "hour_start timestamp, share int, source_file string, line_no long, attempts long, successes long"
+HOURS = "hour_start timestamp, source_file string, line_no long, attempts long, successes long"
 
 
-def _count_hour(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """New totals of an open hour, or the late lines of a closed one, one by one."""
-    hour, share = key
-    closed = (pd.Timestamp(hour).timestamp() + 3600) * 1000 <= state.getCurrentWatermarkMs()
-    attempts, successes = state.get if state.exists else (0, 0)
-    for lines in frames:
-        if closed:
-            yield pd.DataFrame({"hour_start": hour, "share": share, "source_file": lines["source_file"],
-                                "line_no": lines["line_no"], "attempts": 1, "successes": lines["succeeded"]})
-        attempts, successes = attempts + len(lines), successes + int(lines["succeeded"].sum())
-    if not closed:
-        state.update((attempts, successes))
-        yield pd.DataFrame({"hour_start": [hour], "share": [share], "source_file": [None], "line_no": [None],
-                            "attempts": [attempts], "successes": [successes]})
+def count_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Attempts and successes per hour of a batch; lines of hours that ``stored`` shows as closed stay apart."""
+    newest = stored.agg(F.max("hour_start").alias("_newest"))
+    hour = F.date_trunc("hour", "signup_timestamp")
+    late = F.coalesce(hour + F.expr("INTERVAL 1 HOUR") + F.expr(PATIENCE) <= F.col("_newest"), F.lit(False))
+    return (lines.crossJoin(F.broadcast(newest))
+            .groupBy(hour.alias("hour_start"), F.when(late, F.col("source_file")).alias("source_file"),
+                     F.when(late, F.col("line_no")).alias("line_no"))
+            .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("success")).alias("successes")))
 
 
 def _combined(rows: DataFrame) -> DataFrame:
-    """One row per hour and share for the newest totals, and one for all late lines together."""
-    late = F.col("source_file").isNotNull()
-    return (rows.groupBy("hour_start", "share", F.when(late, "late lines").alias("source_file"))
-            .agg(F.when(F.first("source_file").isNull(), F.max("attempts")).otherwise(F.sum("attempts")).alias("attempts"),
-                 F.when(F.first("source_file").isNull(), F.max("successes")).otherwise(F.sum("successes")).alias("successes"))
-            .withColumn("line_no", F.lit(None).cast("long")))
+    """One row per hour, late lines included."""
+    return (rows.groupBy("hour_start").agg(F.sum("attempts").alias("attempts"), F.sum("successes").alias("successes"))
+            .select("hour_start", F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("long").alias("line_no"),
+                    "attempts", "successes"))
 
 
 def counted_hours(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
-    """Totals and late lines of all batches (up to ``before``), those of old batches from their folded snapshot."""
+    """Attempts and successes per hour in all batches (up to ``before``), old ones from their folded snapshot."""
     through = sinks.current_version(spark, f"{target}/folded")
     rows = sinks.read_appended(spark, f"{target}/hours", HOURS + ", batch_id long")
     if before is not None:
@@ -71,26 +60,21 @@ def late_lines(spark: SparkSession, target: str) -> DataFrame:
     return rows.filter("source_file is not null").select("hour_start", "source_file", "line_no")
 
 
-def start_throughput_stream(spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1,
-                            available_now: bool = True, folded: int = FOLDED):
+def start_throughput_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
+                            files_per_batch: int | None = 1, available_now: bool = True, folded: int = FOLDED):
     """Start the stream over parquet files of log lines under ``source``; returns the query."""
-    lines = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    parsed = attempt_logs.parse_attempt_logs(lines).withWatermark("signup_timestamp", PATIENCE)
-    keyed = parsed.select(
-        F.date_trunc("hour", "signup_timestamp").alias("hour_start"), "signup_timestamp", "source_file", "line_no",
-        F.pmod(F.xxhash64("source_file", "line_no"), F.lit(SHARES)).cast("int").alias("share"),
-        F.coalesce("success", F.lit(False)).cast("long").alias("succeeded"))
-    hours = keyed.groupBy("hour_start", "share").applyInPandasWithState(
-        _count_hour, HOURS, "attempts long, successes long", "update", GroupStateTimeout.NoTimeout)
+    lines = attempt_logs.parse_attempt_logs(file_stream(spark, source, LOG_SCHEMA, files_per_batch)).select(
+        "source_file", "line_no", "signup_timestamp", "success")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{target}/hours", ["batch_id"])
+        counted = count_lines(batch, counted_hours(batch.sparkSession, target, batch_id))
+        sinks.replace_partitions(counted.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{target}/hours", ["batch_id"])
         through = sinks.current_version(batch.sparkSession, f"{target}/folded")
         if batch_id - 1 - (-1 if through is None else through) >= folded:
             done = counted_hours(batch.sparkSession, target, batch_id)
             sinks.write_snapshot(done, f"{target}/folded", version=batch_id - 1)
 
-    writer = hours.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -168,7 +168,7 @@ def test_hours_count_late_lines_after_restarts_and_replays(spark):
 
 
 @pytest.mark.parametrize("job, table", [("stream_ingest_messages", "raw_messages"), ("stream_signup_receipts", "emails"),
-                                        ("stream_attempt_progress", "attempt_logs")])
+                                        ("stream_attempt_progress", "attempt_logs"), ("stream_attempt_throughput", "attempt_logs")])
 def test_a_backlog_of_small_files_takes_one_batch(spark, sf001, tmp_path, monkeypatch, job, table):
     base = tmp_path / "tables"
     for name in {table, "emails", "signups", "legacy_analyses"}:
@@ -179,3 +179,10 @@ def test_a_backlog_of_small_files_takes_one_batch(spark, sf001, tmp_path, monkey
     if job == "stream_ingest_messages":  # and one file for each day
         days = list((tmp_path / "run/emails/emails").glob("received_day=*/batch_id=0"))
         assert days and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
+
+
+def test_hours_are_counted_without_python_workers(spark):
+    lines = attempt_logs.parse_attempt_logs(_log_rows(spark, [("2024-03-01T10:00:00Z", "a.com", True)] * 3, "burst"))
+    counted = throughput.count_lines(lines, spark.createDataFrame([], throughput.HOURS))
+    assert [(r.attempts, r.successes, r.source_file) for r in counted.collect()] == [(3, 3, None)]
+    assert "Pandas" not in counted._jdf.queryExecution().toString()
