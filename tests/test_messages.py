@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 
 from mailfold.operators import campaigns, classify, links, pages
 from mailfold.sources import messages
@@ -71,3 +72,13 @@ def test_body_scans_do_not_shuffle(spark, sf001):
     for scan in (classify.score_marketing, links.extract_links):
         plan = scan(emails)._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan
+
+
+def test_decoded_messages_leave_in_small_batches():
+    small, large = b"Subject: made up\n\nfor this test", b"Subject: made up\n\n" + b"x" * messages.HELD_BYTES
+    content = [small] * 450 + [large] * 3
+    n = len(content)
+    rows = pa.RecordBatch.from_pydict({"mailbox_email": ["m@x.io"] * n, "folder": ["INBOX"] * n, "seq": list(range(n)), "content": content})
+    out = list(messages._decode_batches(iter([rows])))
+    assert [b.num_rows for b in out] == [200, 200, 51, 1, 1]
+    assert [s for b in out for s in b["seq"].to_pylist()] == list(range(n))
