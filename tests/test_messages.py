@@ -82,3 +82,9 @@ def test_decoded_messages_leave_in_small_batches():
     out = list(messages._decode_batches(iter([rows])))
     assert [b.num_rows for b in out] == [200, 200, 51, 1, 1]
     assert [s for b in out for s in b["seq"].to_pylist()] == list(range(n))
+
+
+def test_profiles_look_for_each_term_once(spark):
+    mail = spark.createDataFrame([], "email_id string, text_content string, html_content string, sender_email string")
+    plan = classify.compare_marketing_profiles(mail)._jdf.queryExecution().analyzed().toString()
+    assert plan.count(", trending)") == plan.count(", shop now)") == 1
