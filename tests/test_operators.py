@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from mailfold.functions import rules
 from mailfold.functions.domains import display_brand, domain_brand, domain_compare, domain_key, domain_site
 from mailfold.functions.ranking import global_row_number
 from mailfold.functions.text import title_case
@@ -193,6 +194,15 @@ def test_marketing_score_and_cold_mail(spark):
     assert (others["3"], others["4"]) == ((1, "cold_email"), (0, "marketing"))
 
 
+def test_greetings_are_whole_words_and_tried_at_one_letter(spark):
+    texts = ["hi sam", "Well, HELLO\u00a0\u00c9lodie", "-hi\n7", "hi", "hi!", "hi - sam", "sushi bar", "\u00e9hi sam", "_hello sam", None]
+    df = spark.createDataFrame([(str(i), t, None, None) for i, t in enumerate(texts)],
+                               "email_id string, text_content string, html_content string, sender_email string")
+    got = {r.email_id: r.cold_score for r in classify.categorize_emails(df).collect()}
+    assert [got[str(i)] for i in range(len(texts))] == [1, 1, 1, 0, 0, 0, 0, 0, 0, 0]
+    assert rules.GREETING.startswith("h")
+
+
 def test_links_and_anchor_text(spark):
     html = ('<a href="https://x.com/p"><img src="i.png"></a><a href="#top">top</a>'
             '<A HREF="https://t.example/click?utm_=1"> Shop </A><a href="https://x.com/p">Later</a>')
