@@ -23,6 +23,17 @@ def test_profiles_differ_in_terms_bonuses_and_phrases(spark):
     assert found["none"] == (0, 0, 0, 0, False, False, False, False)
 
 
+def test_tag_bonuses_start_above_their_counts(spark):
+    counts = (20, 21, 30, 31, 50, 51, 400)
+    rows = [(str(n), None, "<> a<\n" + "<\n>b>" * n + "<", None) for n in counts] + [("none", "<>" * 60 + "<" * 60, None, None)]
+    df = spark.createDataFrame(rows, "email_id string, text_content string, html_content string, sender_email string")
+    found = {r.email_id: tuple(r)[1:5] for r in classify.compare_marketing_profiles(df).collect()}
+    assert [found[str(n)] for n in counts] == [(0, 0, 0, 0), (0, 1, 0, 0), (0, 1, 0, 0), (0, 1, 2, 0), (0, 1, 2, 0), (2, 1, 2, 0), (2, 1, 2, 0)]
+    assert found["none"] == (0, 0, 0, 0)
+    # more than 50 tags is all that the score asks, so no message's tags are all counted
+    assert "regexp_count" not in classify.score_marketing(df)._jdf.queryExecution().analyzed().toString()
+
+
 def test_warehouse_search_filters(spark):
     day = dt.datetime(2024, 6, 28)
     rows = [("1", "Shop", "x-shop.com", "a.com", "Big SALE", day, "promo", "high", "u"), ("2", None, None, None, None, None, None, None, "u"),
